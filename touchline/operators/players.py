@@ -402,9 +402,9 @@ def club_membership_changes(club_loads: DataFrame) -> DataFrame:
     codes = club_loads.select("league_id", "edition", "code").distinct()
 
     def neighbour(shift: int, flag: str) -> DataFrame:
-        has_edition = editions.select("league_id", (F.col("edition") - shift).alias("edition"),
+        has_edition = editions.select("league_id", (F.col("edition") + shift).alias("edition"),
                                       F.lit(True).alias("_has_edition"))
-        has_code = codes.select("league_id", (F.col("edition") - shift).alias("edition"), "code",
+        has_code = codes.select("league_id", (F.col("edition") + shift).alias("edition"), "code",
                                 F.lit(True).alias("_has_code"))
         return (per_edition.select("league_id", "edition", "code")
                 .join(has_edition, ["league_id", "edition"], "left")
