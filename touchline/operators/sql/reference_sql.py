@@ -648,11 +648,27 @@ SELECT league_id, edition, code, CAST(count(DISTINCT _load_id) AS BIGINT) AS n_l
        CAST(count(DISTINCT _load_id) FILTER (WHERE event IS NULL) AS BIGINT) AS n_null_event_loads,
        CAST(count(DISTINCT event) AS BIGINT) AS n_events,
        arg_min(event, _load_id) FILTER (WHERE event IS NOT NULL) AS first_event,
-       arg_max(event, _load_id) AS last_event
+       arg_max_null(event, _load_id) AS last_event
 FROM d GROUP BY league_id, edition, code
 HAVING count(DISTINCT event) > 1 OR count(DISTINCT _load_id) FILTER (WHERE event IS NULL) > 0
 """
 
+NEW_FIXTURE_BATCHES = "SELECT * FROM fixture_loads"
+
+UPSERT_CURRENT_PLAYERS = f"""
+SELECT league_id, edition, {PLAYER_COLUMN_LIST}
+FROM (SELECT *, row_number() OVER (PARTITION BY league_id, edition, id
+                                   ORDER BY _load_id DESC, _list_idx DESC, _row_id DESC) AS rn
+      FROM player_loads) WHERE rn = 1
+"""
+
+TEAM_OF_WEEK_HISTORY = _with(MATCHES_CTE, CLUBS_CTE, POSITIONS_CTE, CURRENT_PLAYERS_CTE,
+                             LATEST_GAMEWEEK_CTE, TEAM_OF_WEEK_CTE) + """
+SELECT league_id, edition, pos, player_name, club, points, gameweek, season, id,
+       (SELECT max(loaded_at) FROM feed_loads) AS valid_from, CAST(NULL AS TIMESTAMPTZ) AS valid_to
+FROM tw
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every query this module can state, by query name."""
@@ -702,4 +718,9 @@ def all_sql() -> dict[str, str]:
         "player_points_by_gameweek": PLAYER_POINTS_BY_GAMEWEEK,
         "load_inventory": LOAD_INVENTORY,
         "chip_play_violations": CHIP_PLAY_VIOLATIONS,
+        "fixture_reschedules": FIXTURE_RESCHEDULES,
+        "new_fixture_batches": NEW_FIXTURE_BATCHES,
+        "upsert_current_players": UPSERT_CURRENT_PLAYERS,
+        "team_of_week_history": TEAM_OF_WEEK_HISTORY,
+        "head_to_head": HEAD_TO_HEAD,
     }

@@ -8,6 +8,10 @@ caller-supplied folder where that setting is unset.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
@@ -46,8 +50,25 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        spark.sparkContext.setCheckpointDir(os.path.join(configured, "checkpoints"))
         return configured
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is unset and no fallback folder was given")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder ``<checkpoint dir>/<name>-<n>`` for a job's own tables.
+
+    Jobs that write (ingest, fact append, merges, histories, exports) keep
+    their tables beside the checkpoints in the shared folder the cluster
+    names.  Where that setting is unset (local runs), a fresh temporary
+    folder is made once per session and named in the setting.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = tempfile.mkdtemp(prefix="touchline-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
