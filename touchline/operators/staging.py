@@ -239,7 +239,12 @@ def stage_matches(fixture_loads: DataFrame, as_of=None) -> DataFrame:
     postponed one keeps its NULL event and kickoff.
     """
     chosen = keep_first(fixture_loads, [*SCOPE, "code"], [F.col("_load_id").desc()])
-    return chosen.select(
+    return match_columns(chosen, as_of)
+
+
+def match_columns(latest_fixtures: DataFrame, as_of=None) -> DataFrame:
+    """Staged match columns of one-row-per-fixture input, with season and stamp."""
+    return latest_fixtures.select(
         *SCOPE, *MATCH_COLUMNS,
         season_label("kickoff_time").alias("season"),
         as_of_date(as_of).alias("created_at"),

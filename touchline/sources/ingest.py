@@ -135,10 +135,15 @@ def ingest_landed_files(spark: SparkSession, landed: DataFrame, target: str,
     """
     manifest_path = f"{target}/_manifest"
     done = read_or_empty(spark, manifest_path, MANIFEST_SCHEMA)
-    row = done.agg(F.max("load_id").alias("m")).first()
-    base = max(base_load_id, int(row["m"]) if row and row["m"] is not None else 0)
+    row = done.agg(F.max("load_id").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    base = max(base_load_id, int(row["m"]) if row["m"] is not None else 0)
+    # The step's partition in the manifest and quarantine: new for every
+    # step that adds files, the same when a step is replayed.
+    run = int(row["n"])
 
     new = landed.join(done.select("path"), "path", "left_anti")
+    if new.isEmpty():
+        return done.join(landed.select("path"), "path", "left_semi").select(*REPORT_COLUMNS)
     checkpoint_dir(spark, fallback=os.path.join(target, "_checkpoints"))
     outcome = inspect_payloads(new).select(
         "path", "feed", "league_id", "landed_at", "status", "reason",
@@ -154,7 +159,7 @@ def ingest_landed_files(spark: SparkSession, landed: DataFrame, target: str,
     report = report.select(
         "path", "feed", "league_id", "status", "load_id",
         *[F.when(loaded, F.col(c)).alias(c) for c in COUNT_COLUMNS],
-        "reason", "landed_at", F.lit(base).cast("bigint").alias("run"),
+        "reason", "landed_at", F.lit(run).cast("bigint").alias("run"),
     )
 
     bodies = landed.select("path", "body").join(
@@ -172,7 +177,7 @@ def ingest_landed_files(spark: SparkSession, landed: DataFrame, target: str,
                    f"{target}/fixture_loads")
 
     rejected = (landed.join(outcome.filter(~loaded).select("path", "reason"), "path")
-                .withColumn("run", F.lit(base).cast("bigint")))
+                .withColumn("run", F.lit(run).cast("bigint")))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run").parquet(f"{target}/_quarantine"))
     (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

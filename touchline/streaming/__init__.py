@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs: continuous ingest and live fixture state."""
