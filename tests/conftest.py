@@ -20,7 +20,7 @@ RAW = ("feed_loads", "club_loads", "position_loads", "player_loads", "gameweek_l
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=4)
+    session = build_session(master="local[4]", shuffle_partitions=2)
     yield session
     session.stop()
 
