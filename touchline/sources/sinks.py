@@ -67,13 +67,13 @@ def append_checked(spark: SparkSession, df: DataFrame, target: str, load_id: int
     """
     rows = df.withColumn(partition, F.lit(load_id).cast("bigint"))
     if _exists(spark, target):
-        stored = spark.read.parquet(target).schema
-        if _columns(stored) != _columns(rows.schema):
+        stored = [c for c in _columns(spark.read.parquet(target).schema) if c[0] != partition]
+        if stored != _columns(df.schema):
             raise SchemaChanged(
-                f"{target} has columns {_columns(stored)}, the new rows have {_columns(rows.schema)}")
+                f"{target} has columns {stored}, the new rows have {_columns(df.schema)}")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(target))
-    return spark.read.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def export_csv(df: DataFrame, target: str) -> None:
