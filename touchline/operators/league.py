@@ -38,6 +38,17 @@ STANDINGS_COLUMNS = (
 )
 
 
+def names_collide(names: DataFrame, name_col: str = "name", id_col: str = "id") -> bool:
+    """True when two ids of one league edition share a name (NULL counts as a name).
+
+    Outputs that show names instead of ids are unique without a final
+    whole-row ``distinct`` exactly when this is False, so marts check it on
+    the small lookup and only then pay for the distinct.
+    """
+    per_name = names.select(*SCOPE, name_col, id_col).distinct().groupBy(*SCOPE, name_col).count()
+    return not per_name.filter(F.col("count") > 1).isEmpty()
+
+
 def scope_season(matches: DataFrame) -> DataFrame:
     """The greatest season label among each scope's matches (NULL if none)."""
     return matches.groupBy(*SCOPE).agg(F.max("season").alias("season"))
@@ -85,8 +96,14 @@ def results_with_ids(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame)
 
 def match_results(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """Finished matches with both team names, goal difference (away minus home),
-    outcomes and points for each side; one row per distinct result."""
-    return results_with_ids(matches, clubs, gameweeks).select(*RESULT_COLUMNS).distinct()
+    outcomes and points for each side; one row per distinct result.
+
+    Rows are already distinct with the team ids; dropping the ids can only
+    merge rows when two clubs share a name, so only then is a second
+    distinct needed.
+    """
+    results = results_with_ids(matches, clubs, gameweeks).select(*RESULT_COLUMNS)
+    return results.distinct() if names_collide(clubs) else results
 
 
 def _side_total(matches: DataFrame, clubs: DataFrame, team_col: str, score_col: str,

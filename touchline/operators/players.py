@@ -21,7 +21,7 @@ from touchline.functions import (
     surrogate_key,
     title_case,
 )
-from touchline.operators.league import match_sides
+from touchline.operators.league import match_sides, names_collide
 from touchline.operators.staging import PLAYER_COLUMNS
 
 # Player-sheet metrics in the sheet's column order; the numeric-text ones are
@@ -141,12 +141,14 @@ def transfers(current: DataFrame, positions: DataFrame, clubs: DataFrame,
 
 def player_fixtures(current: DataFrame, matches: DataFrame, clubs: DataFrame,
                     gameweeks: DataFrame) -> DataFrame:
-    """Each current player paired with every fixture of their club.
-
-    The fixtures are first turned into one row per club side, enriched with
-    the gameweek name and both club names (small lookups), and only then
-    joined to the players on (scope, club id), so the wide player rows meet
-    each of their club's fixtures once.
+    """Each current player paired with every fixture of their club (whole-row distinct).
+
+    The fixtures become one row per club side, enriched with the gameweek
+    name and both club names (small lookups); both sides are reduced to
+    their distinct output values per (scope, club) before the join.  The
+    pairs are then distinct already unless two clubs of a league edition
+    share a name, which is checked on the club lookup; only then does the
+    wide output go through a final distinct.
     """
     sides = match_sides(matches, "event", "kickoff_time")
     gw = gameweeks.select(*SCOPE, F.col("id").alias("event"), "name")
@@ -157,19 +159,22 @@ def player_fixtures(current: DataFrame, matches: DataFrame, clubs: DataFrame,
         .select(*SCOPE, F.col("team_id").alias("team"), "name", "club", "opp",
                 outcome("scored", "conceded").alias("result"),
                 season_label("kickoff_time").alias("season"))
+        .distinct()
     )
-    joined = current.join(fixtures, [*SCOPE, "team"])
-    return joined.select(
-        *SCOPE, "opp",
-        surrogate_key("web_name", "second_name", "opp", "name").alias("player_id"),
-        "name", "web_name", "second_name", "club", "result",
+    squad = current.select(
+        *SCOPE, "team", "web_name", "second_name",
         F.col("event_points").alias("gameweek_points"),
         *FACT_COLUMNS[10:33],
         (F.col("transfers_in_event") - F.col("transfers_out_event")).alias("net_transfer"),
         (F.col("transfers_in") - F.col("transfers_out")).alias("strength_bench"),
         F.col("now_cost").alias("cost"),
-        "season",
     ).distinct()
+    joined = squad.join(fixtures, [*SCOPE, "team"]).select(
+        *SCOPE, "opp",
+        surrogate_key("web_name", "second_name", "opp", "name").alias("player_id"),
+        *FACT_COLUMNS[4:],
+    )
+    return joined.distinct() if names_collide(clubs) else joined
 
 
 def player_sheet(staged_players: DataFrame, team_rows: DataFrame) -> DataFrame:
@@ -177,11 +182,13 @@ def player_sheet(staged_players: DataFrame, team_rows: DataFrame) -> DataFrame:
 
     Joined on the stable club code to every team-season row, so a player
     keeps a row per version and per season label of the scope.  Numeric
-    text is read as double; bad text gives NULL.
+    text is read as double; bad text gives NULL.  Both sides are reduced to
+    distinct output values per (scope, code) first; the joined rows are then
+    distinct unless two codes of a league edition share a spelling, which is
+    checked on the small team side before paying for a final distinct.
     """
     teams = team_rows.select(*SCOPE, F.col("code").alias("team_code"),
-                             F.col("name").alias("club"), "season")
-    joined = staged_players.join(teams, [*SCOPE, "team_code"])
+                             F.col("name").alias("club"), "season").distinct()
     metrics = []
     for m in SHEET_METRICS:
         if m == "gameweek_points":
@@ -190,7 +197,12 @@ def player_sheet(staged_players: DataFrame, team_rows: DataFrame) -> DataFrame:
             metrics.append(numeric_text(m).alias(m))
         else:
             metrics.append(F.col(m))
-    return joined.select(*SCOPE, "web_name", "second_name", "club", "season", *metrics).distinct()
+    versions = staged_players.select(*SCOPE, "team_code", "web_name", "second_name",
+                                     *metrics).distinct()
+    joined = versions.join(teams, [*SCOPE, "team_code"]).select(
+        *SCOPE, "web_name", "second_name", "club", "season", *SHEET_METRICS)
+    collide = names_collide(teams, name_col="club", id_col="team_code")
+    return joined.distinct() if collide else joined
 
 
 def _leader_order(value: str = "value"):
