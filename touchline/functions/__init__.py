@@ -12,7 +12,13 @@ from touchline.functions.columns import (
     title_case,
     utc_wall_clock,
 )
-from touchline.functions.windows import keep_first, keep_top_ties, number_rows, top_n
+from touchline.functions.windows import (
+    keep_first,
+    keep_top_ties,
+    number_rows,
+    number_rows_spread,
+    top_n,
+)
 
 __all__ = [
     "ACCEPTED_CHIPS",
@@ -20,6 +26,7 @@ __all__ = [
     "keep_first",
     "keep_top_ties",
     "number_rows",
+    "number_rows_spread",
     "numeric_text",
     "outcome",
     "outcome_points",

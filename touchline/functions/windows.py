@@ -42,3 +42,30 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     """Number the rows of each key from 1 by ``order`` (small groups only)."""
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
     return df.withColumn(col, F.row_number().over(w))
+
+
+def number_rows_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                       col: str, partitions: int | None = None) -> DataFrame:
+    """Number the rows of each key from 1 by ``order``, however large a key is.
+
+    A plain window sends every row of a key to one task.  Here the rows are
+    range-partitioned on (keys, order), so one key may span many tasks;
+    each row gets its position inside its partition, and a small table of
+    per-partition counts (partitions x keys rows) supplies how many rows of
+    the same key sit in earlier partitions.  ``order`` should be a total
+    order; rows tied on it are numbered in an arbitrary order.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [*[F.col(k) for k in keys], *_cols(order)]
+    ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id()))
+    counts = ranged.groupBy("_part", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = ranged.join(F.broadcast(offsets.drop("_n")), ["_part", *keys])
+    return joined.withColumn(
+        col, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    ).drop("_part", "_seq", "_first", "_before")

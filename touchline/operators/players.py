@@ -15,11 +15,13 @@ from touchline import SCOPE
 from touchline.functions import (
     keep_first,
     keep_top_ties,
+    number_rows_spread,
     numeric_text,
     outcome,
     season_label,
     surrogate_key,
     title_case,
+    top_n,
 )
 from touchline.operators.league import match_sides, names_collide
 from touchline.operators.staging import PLAYER_COLUMNS
@@ -271,13 +273,15 @@ def injury_feed(news: DataFrame, mode: str = "latest", season: str | None = None
         rows = rows.filter(F.col("season") == season)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    w = Window.partitionBy(*SCOPE).orderBy(
-        F.col("news_dated").desc_nulls_last(), F.col("name").asc_nulls_last(),
-        F.col("club").asc_nulls_last(), F.col("pos").asc_nulls_last(),
-        F.col("news").asc_nulls_last())
-    ranked = rows.withColumn("rank", F.row_number().over(w))
+    order = [F.col("news_dated").desc_nulls_last(), F.col("name").asc_nulls_last(),
+             F.col("club").asc_nulls_last(), F.col("pos").asc_nulls_last(),
+             F.col("news").asc_nulls_last()]
     if limit is not None:
-        ranked = ranked.filter(F.col("rank") <= limit)
+        ranked = top_n(rows, list(SCOPE), order, limit)
+    else:
+        # A whole season of one league's news can be large: number it spread
+        # over many tasks instead of one window per league.
+        ranked = number_rows_spread(rows, list(SCOPE), order, "rank")
     return ranked.select(*SCOPE, "rank", "name", "pos", "club", "news", "news_dated", "season")
 
 
@@ -438,7 +442,7 @@ PERCENTILE_GRID = 1000
 
 
 def points_percentiles(player_loads: DataFrame, percentile_ranks: DataFrame,
-                       accuracy: int = 100000) -> DataFrame:
+                       accuracy: int = 10000) -> DataFrame:
     """Approximate season-points thresholds at the declared percentile ranks.
 
     Each scope's latest player totals feed one ``percentile_approx`` sketch

@@ -24,10 +24,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions import number_rows_spread
 from touchline.sources import schemas as S
 from touchline.sources.landing import (
     bootstrap_lines,
@@ -151,9 +152,10 @@ def ingest_landed_files(spark: SparkSession, landed: DataFrame, target: str,
         F.col("inspection.drift").alias("drift"),
     ).checkpoint(eager=True)
 
-    order = Window.orderBy("landed_at", "path")
-    numbered = (outcome.filter(F.col("status") == "loaded").select("path", "landed_at")
-                .withColumn("load_id", F.row_number().over(order).cast("bigint") + F.lit(base)))
+    numbered = number_rows_spread(
+        outcome.filter(F.col("status") == "loaded").select("path", "landed_at"),
+        [], ["landed_at", "path"], "_n",
+    ).withColumn("load_id", F.col("_n").cast("bigint") + F.lit(base)).drop("_n")
     report = outcome.join(numbered.select("path", "load_id"), "path", "left")
     loaded = F.col("status") == "loaded"
     report = report.select(
