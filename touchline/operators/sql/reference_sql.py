@@ -670,6 +670,246 @@ FROM tw
 """
 
 
+LATEST_SEASON = "(SELECT max(season) FROM sm)"
+LATEST_FINISHED_GAMEWEEK = "(SELECT max(id) FROM gw WHERE finished)"
+
+CHIP_COUNTS = _with(GAMEWEEKS_CTE) + f"""
+, items AS (
+  SELECT league_id, edition, id, chip_plays[i].chip_name AS chip_name, chip_plays[i].num_played AS num_played, i
+  FROM (SELECT *, unnest(range(1, len(chip_plays) + 1)) AS i FROM gwr
+        WHERE finished AND len(chip_plays) > 0 AND id = {LATEST_FINISHED_GAMEWEEK})
+),
+firsts AS (
+  SELECT league_id, edition, chip_name, arg_min_null(num_played, i) AS n
+  FROM items GROUP BY league_id, edition, chip_name
+)
+SELECT g.league_id, g.edition, g.id AS gameweek,
+       CASE WHEN g.finished THEN coalesce((SELECT n FROM firsts f WHERE f.league_id = g.league_id AND f.edition = g.edition AND f.chip_name = '3xc'), 0) ELSE 0 END AS chip_3xc,
+       CASE WHEN g.finished THEN coalesce((SELECT n FROM firsts f WHERE f.league_id = g.league_id AND f.edition = g.edition AND f.chip_name = 'wildcard'), 0) ELSE 0 END AS wildcard,
+       CASE WHEN g.finished THEN coalesce((SELECT n FROM firsts f WHERE f.league_id = g.league_id AND f.edition = g.edition AND f.chip_name = 'bboost'), 0) ELSE 0 END AS bboost,
+       CASE WHEN g.finished THEN coalesce((SELECT n FROM firsts f WHERE f.league_id = g.league_id AND f.edition = g.edition AND f.chip_name = 'freehit'), 0) ELSE 0 END AS freehit
+FROM gwr g WHERE g.id = {LATEST_FINISHED_GAMEWEEK}
+"""
+
+GAMEWEEK_CARD = _with(GAMEWEEKS_CTE, PLAYER_NAMES_CTE) + f"""
+, summary AS (
+  SELECT g.league_id, g.edition, g.id, g.average_entry_score AS average_points, g.highest_score AS highest_points,
+         g.top_element_info__points AS points, a.web_name AS most_transferred_in, c.web_name AS most_captained,
+         d.web_name AS top_player
+  FROM gw g
+  JOIN pn a ON a.league_id = g.league_id AND a.edition = g.edition AND a.id = g.most_transferred_in
+  JOIN pn b ON b.league_id = g.league_id AND b.edition = g.edition AND b.id = g.most_selected
+  JOIN pn c ON c.league_id = g.league_id AND c.edition = g.edition AND c.id = g.most_captained
+  JOIN pn d ON d.league_id = g.league_id AND d.edition = g.edition AND d.id = g.top_element
+  WHERE g.finished
+)
+SELECT g.league_id, g.edition, g.id AS gameweek, g.transfers_made, s.most_captained, s.most_transferred_in,
+       s.top_player, s.points, s.average_points, s.highest_points
+FROM gw g LEFT JOIN summary s ON s.league_id = g.league_id AND s.edition = g.edition AND s.id = g.id
+WHERE g.id = {LATEST_FINISHED_GAMEWEEK}
+"""
+
+TEAM_MATCHES = _with(MATCHES_CTE, CLUBS_CTE, GAMEWEEKS_CTE, RESULTS_CTE) + f"""
+, r AS (SELECT DISTINCT league_id, edition, away_team, name, home_team_goals, away_team_goals, gd, home_team,
+               season, points_f_away, result_f_away, result_f_home, points_f_home, kickoff_time FROM res),
+t AS (SELECT min(home_team) AS team FROM r WHERE season = {LATEST_SEASON})
+SELECT r.* FROM r, t WHERE r.season = {LATEST_SEASON} AND (r.home_team = t.team OR r.away_team = t.team)
+"""
+
+FACT_LEADERS = _with(MATCHES_CTE, CLUBS_CTE, GAMEWEEKS_CTE, CURRENT_PLAYERS_CTE) + f"""
+, sides AS (
+  SELECT league_id, edition, event, kickoff_time, team_h AS team_id FROM sm
+  UNION ALL
+  SELECT league_id, edition, event, kickoff_time, team_a FROM sm
+),
+f AS (
+  SELECT p.league_id, p.edition, p.web_name AS name, c.name AS club, p.goals_scored, p.assists, p.minutes
+  FROM cp p
+  JOIN sides s ON s.league_id = p.league_id AND s.edition = p.edition AND s.team_id = p.team
+  JOIN gw g ON g.league_id = s.league_id AND g.edition = s.edition AND g.id = s.event
+  JOIN cl c ON c.league_id = s.league_id AND c.edition = s.edition AND c.id = s.team_id
+  WHERE {_season('s.kickoff_time')} = {LATEST_SEASON}
+),
+t AS (
+  SELECT DISTINCT league_id, edition, 'goals_scored' AS metric, name, club, goals_scored AS value FROM f
+  UNION ALL SELECT DISTINCT league_id, edition, 'assists', name, club, assists FROM f
+  UNION ALL SELECT DISTINCT league_id, edition, 'minutes', name, club, minutes FROM f
+)
+SELECT * FROM (
+  SELECT league_id, edition, metric,
+         CAST(row_number() OVER (PARTITION BY league_id, edition, metric
+                                 ORDER BY value DESC NULLS LAST, name NULLS LAST, club NULLS LAST) AS INTEGER) AS rank,
+         name, club, value
+  FROM t) WHERE rank <= 10
+"""
+
+INJURY_FEED = _with(CLUBS_CTE, POSITIONS_CTE) + f"""
+, p AS ({STAGE_PLAYERS}),
+n AS (
+  SELECT DISTINCT p.league_id, p.edition, p.web_name AS name, sp.pos_name_short AS pos, c.name AS club, p.news,
+         p.news_added AS news_dated, {_season('p.news_added', 7)} AS season
+  FROM p
+  JOIN sp ON sp.league_id = p.league_id AND sp.edition = p.edition AND sp.id = p.element_type
+  JOIN cl c ON c.league_id = p.league_id AND c.edition = p.edition AND c.id = p.team
+  WHERE p.news IS NOT NULL AND p.news <> '' AND NOT contains(p.news, 'Transfer')
+)
+SELECT * FROM (
+  SELECT league_id, edition,
+         CAST(row_number() OVER (PARTITION BY league_id, edition
+                                 ORDER BY news_dated DESC NULLS LAST, name NULLS LAST, club NULLS LAST,
+                                          pos NULLS LAST, news NULLS LAST) AS INTEGER) AS rank,
+         name, pos, club, news, news_dated, season
+  FROM n) WHERE rank <= 5
+"""
+
+TOP_UNIQUE_PLAYERS = "SELECT * EXCLUDE (first) FROM (SELECT *, min(rank) OVER (PARTITION BY league_id, edition, web_name) AS first FROM (" \
+    + _top("assists", 10) + ")) WHERE web_name IS NULL OR rank = first"
+
+SEARCH_PLAYERS = _top("total_points", 200, "regexp_matches(web_name, 'an', 'i')")
+
+FILTER_OPTIONS = _with(MATCHES_CTE, CLUBS_CTE, GAMEWEEKS_CTE, RESULTS_CTE) + """
+, st AS (""" + STAGE_TEAMS + """),
+ts AS (SELECT DISTINCT t.league_id, t.edition, t.name, t.code, s.season FROM st t
+       JOIN (SELECT DISTINCT league_id, edition, season FROM gw) s ON s.league_id = t.league_id AND s.edition = t.edition),
+""" + SHEET_CTE.strip() + """,
+o AS (
+  SELECT DISTINCT league_id, edition, 'season' AS kind, season AS value, NULL::BIGINT AS n FROM res WHERE season IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT league_id, edition, 'club', club, NULL FROM sheet WHERE club IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT league_id, edition, 'gameweek', CAST(id AS VARCHAR), id FROM gw WHERE id IS NOT NULL
+)
+SELECT league_id, edition, kind, value,
+       CAST(row_number() OVER (PARTITION BY league_id, edition, kind ORDER BY
+            CASE WHEN kind = 'season' THEN value END DESC NULLS LAST, n NULLS LAST,
+            CASE WHEN kind = 'club' THEN value COLLATE "C" END NULLS LAST) AS INTEGER) AS ordinal
+FROM o
+"""
+
+PLAYER_CHANGE_HISTORY = _with(PER_LOAD_CTE) + """
+, f AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 THEN 1
+                 WHEN lag(team) OVER w IS NOT DISTINCT FROM team AND lag(web_name) OVER w IS NOT DISTINCT FROM web_name
+                  AND lag(now_cost) OVER w IS NOT DISTINCT FROM now_cost AND lag(status) OVER w IS NOT DISTINCT FROM status
+                  AND lag(news) OVER w IS NOT DISTINCT FROM news THEN 0 ELSE 1 END AS new_run
+  FROM pl WINDOW w AS (PARTITION BY league_id, edition, id ORDER BY _load_id)
+),
+v AS (
+  SELECT *, CAST(sum(new_run) OVER (PARTITION BY league_id, edition, id ORDER BY _load_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS version
+  FROM f
+),
+runs AS (
+  SELECT league_id, edition, id, version, min(_load_id) AS first_load_id, max(_load_id) AS last_load_id,
+         count(*) AS n_loads, arg_min_null(team, _load_id) AS team, arg_min_null(web_name, _load_id) AS web_name,
+         arg_min_null(now_cost, _load_id) AS now_cost, arg_min_null(status, _load_id) AS status,
+         arg_min_null(news, _load_id) AS news
+  FROM v GROUP BY league_id, edition, id, version
+),
+s AS (
+  SELECT r.*, fl.loaded_at AS valid_from FROM runs r
+  LEFT JOIN feed_loads fl ON fl.league_id = r.league_id AND fl.edition = r.edition AND fl._load_id = r.first_load_id
+)
+SELECT league_id, edition, id, version, team, web_name, now_cost, status, news, valid_from,
+       lead(valid_from) OVER (PARTITION BY league_id, edition, id ORDER BY version) AS valid_to,
+       first_load_id, last_load_id, CAST(n_loads AS BIGINT) AS n_loads
+FROM s
+"""
+
+REPLAYED_BATCHES = """
+WITH p AS (SELECT _load_id, league_id, edition, count(*) AS c FROM player_loads GROUP BY ALL),
+pd AS (SELECT _load_id, league_id, edition, count(*) AS d FROM (SELECT DISTINCT * FROM player_loads) GROUP BY ALL),
+f AS (SELECT _load_id, league_id, edition, count(*) AS c FROM fixture_loads GROUP BY ALL),
+fd AS (SELECT _load_id, league_id, edition, count(*) AS d FROM (SELECT DISTINCT * FROM fixture_loads) GROUP BY ALL)
+SELECT 'player_loads' AS "table", p._load_id, p.league_id, p.edition, CAST(p.c AS BIGINT) AS n_rows, CAST(pd.d AS BIGINT) AS n_distinct
+FROM p JOIN pd USING (_load_id, league_id, edition) WHERE p.c > pd.d
+UNION ALL
+SELECT 'fixture_loads', f._load_id, f.league_id, f.edition, CAST(f.c AS BIGINT), CAST(fd.d AS BIGINT)
+FROM f JOIN fd USING (_load_id, league_id, edition) WHERE f.c > fd.d
+"""
+
+ORPHAN_REFERENCES = """
+WITH checks AS (
+  SELECT league_id, edition, 'player_team' AS "check", count(*) AS n FROM player_loads p
+  WHERE NOT EXISTS (SELECT 1 FROM club_loads c WHERE c.league_id = p.league_id AND c.edition = p.edition
+                    AND c._load_id = p._load_id AND c.id = p.team) GROUP BY ALL
+  UNION ALL
+  SELECT league_id, edition, 'player_position', count(*) FROM player_loads p
+  WHERE NOT EXISTS (SELECT 1 FROM position_loads c WHERE c.league_id = p.league_id AND c.edition = p.edition
+                    AND c._load_id = p._load_id AND c.id = p.element_type) GROUP BY ALL
+  UNION ALL
+  SELECT league_id, edition, 'gameweek_player', count(*) FROM gameweek_loads g
+  WHERE EXISTS (SELECT 1 FROM (SELECT unnest([g.most_selected, g.most_transferred_in, g.top_element,
+                                              g.most_captained, g.most_vice_captained]) AS pid) r
+                WHERE r.pid IS NOT NULL AND NOT EXISTS (
+                  SELECT 1 FROM player_loads p WHERE p.league_id = g.league_id AND p.edition = g.edition
+                  AND p._load_id = g._load_id AND p.id = r.pid)) GROUP BY ALL
+  UNION ALL
+  SELECT league_id, edition, 'fixture_team', count(*) FROM fixture_loads f
+  WHERE NOT EXISTS (SELECT 1 FROM club_loads c WHERE c.league_id = f.league_id AND c.edition = f.edition AND c.id = f.team_h)
+     OR NOT EXISTS (SELECT 1 FROM club_loads c WHERE c.league_id = f.league_id AND c.edition = f.edition AND c.id = f.team_a)
+  GROUP BY ALL
+  UNION ALL
+  SELECT league_id, edition, 'fixture_event', count(*) FROM fixture_loads f
+  WHERE f.event IS NOT NULL AND NOT EXISTS (SELECT 1 FROM gameweek_loads g WHERE g.league_id = f.league_id
+                                            AND g.edition = f.edition AND g.id = f.event) GROUP BY ALL
+)
+SELECT league_id, edition, "check", CAST(n AS BIGINT) AS n_rows FROM checks WHERE n > 0
+"""
+
+CLUB_UNIQUENESS_VIOLATIONS = _with(MATCHES_CTE, CLUBS_CTE, GAMEWEEKS_CTE, RESULTS_CTE, SCOPE_SEASON_CTE,
+                                   GOAL_DIFFERENCE_CTE, STANDINGS_CTE) + """
+, home AS (SELECT DISTINCT league_id, edition, team_h AS t FROM sm),
+away AS (SELECT DISTINCT league_id, edition, team_a AS t FROM sm),
+named AS (
+  SELECT 'goals_scored_home' AS "table", c.league_id, c.edition, c.name FROM home h
+    JOIN cl c ON c.league_id = h.league_id AND c.edition = h.edition AND c.id = h.t
+  UNION ALL SELECT 'goals_conceded_home', c.league_id, c.edition, c.name FROM home h
+    JOIN cl c ON c.league_id = h.league_id AND c.edition = h.edition AND c.id = h.t
+  UNION ALL SELECT 'goals_scored_away', c.league_id, c.edition, c.name FROM away h
+    JOIN cl c ON c.league_id = h.league_id AND c.edition = h.edition AND c.id = h.t
+  UNION ALL SELECT 'goals_conceded_away', c.league_id, c.edition, c.name FROM away h
+    JOIN cl c ON c.league_id = h.league_id AND c.edition = h.edition AND c.id = h.t
+  UNION ALL SELECT 'goal_difference', league_id, edition, club FROM gdiff
+  UNION ALL SELECT 'standings', league_id, edition, team FROM st
+)
+SELECT "table", league_id, edition, name AS value, CAST(count(*) AS BIGINT) AS n
+FROM named WHERE name IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+STAGING_QUALITY_REPORT = f"""
+WITH chips AS ({STAGE_CHIP_PLAYS}),
+teams AS ({STAGE_TEAMS}),
+pos AS ({STAGE_POSITIONS}),
+pl AS ({STAGE_PLAYERS}),
+ph AS ({STAGE_PHASES}),
+tb AS ({STAGE_TIEBREAK_STATS}),
+{GAMEWEEKS_CTE.strip()},
+{MATCHES_CTE.strip()}
+SELECT * FROM (VALUES
+  ('stage_settings', 'game_settings__squad_squadsize', 'not_null',
+   (SELECT count(*) FROM feed_loads WHERE game_settings__squad_squadsize IS NULL)),
+  ('stage_teams', 'name', 'not_null', (SELECT count(*) FROM teams WHERE name IS NULL)),
+  ('stage_teams', 'id', 'not_null', (SELECT count(*) FROM teams WHERE id IS NULL)),
+  ('stage_positions', 'plural_name', 'not_null', (SELECT count(*) FROM pos WHERE plural_name IS NULL)),
+  ('stage_players', 'id', 'not_null', (SELECT count(*) FROM pl WHERE id IS NULL)),
+  ('stage_players', 'second_name', 'not_null', (SELECT count(*) FROM pl WHERE second_name IS NULL)),
+  ('stage_players', 'web_name', 'not_null', (SELECT count(*) FROM pl WHERE web_name IS NULL)),
+  ('stage_gameweeks', 'id', 'not_null', (SELECT count(*) FROM gw WHERE id IS NULL)),
+  ('stage_chip_plays', 'chip_name', 'not_null', (SELECT count(*) FROM chips WHERE chip_name IS NULL)),
+  ('stage_chip_plays', 'num_played', 'not_null', (SELECT count(*) FROM chips WHERE num_played IS NULL)),
+  ('stage_chip_plays', 'chip_name', 'accepted_values',
+   (SELECT count(*) FROM chips WHERE chip_name NOT IN ('bboost', 'freehit', 'wildcard', '3xc'))),
+  ('stage_chip_plays', 'num_played', 'rule', (SELECT count(*) FROM chips WHERE num_played < 0)),
+  ('stage_phases', 'id', 'not_null', (SELECT count(*) FROM ph WHERE id IS NULL)),
+  ('stage_phases', 'name', 'not_null', (SELECT count(*) FROM ph WHERE name IS NULL)),
+  ('stage_tiebreak_stats', 'value', 'not_null', (SELECT count(*) FROM tb WHERE value IS NULL)),
+  ('stage_matches', 'finished', 'accepted_values',
+   (SELECT count(*) FROM sm WHERE finished IS NOT NULL AND CAST(finished AS VARCHAR) NOT IN ('true', 'false')))
+) AS t("table", "column", "check", failures)
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Every query this module can state, by query name."""
     return {
@@ -723,4 +963,17 @@ def all_sql() -> dict[str, str]:
         "upsert_current_players": UPSERT_CURRENT_PLAYERS,
         "team_of_week_history": TEAM_OF_WEEK_HISTORY,
         "head_to_head": HEAD_TO_HEAD,
+        "chip_counts": CHIP_COUNTS,
+        "gameweek_card": GAMEWEEK_CARD,
+        "team_matches": TEAM_MATCHES,
+        "fact_leaders": FACT_LEADERS,
+        "injury_feed": INJURY_FEED,
+        "top_unique_players": TOP_UNIQUE_PLAYERS,
+        "search_players": SEARCH_PLAYERS,
+        "filter_options": FILTER_OPTIONS,
+        "player_change_history": PLAYER_CHANGE_HISTORY,
+        "replayed_batches": REPLAYED_BATCHES,
+        "orphan_references": ORPHAN_REFERENCES,
+        "club_uniqueness_violations": CLUB_UNIQUENESS_VIOLATIONS,
+        "staging_quality_report": STAGING_QUALITY_REPORT,
     }
