@@ -405,3 +405,20 @@ def league_table(table: DataFrame, season: str | None = None) -> DataFrame:
         "position",
     )
     return ranked.select(*SCOPE, "position", *STANDINGS_COLUMNS[2:])
+
+
+def clean_sheet_table(matches: DataFrame, clubs: DataFrame) -> DataFrame:
+    """Per club: finished matches played, clean sheets kept and matches without a goal.
+
+    Counts finished matches with both scores; one aggregate over two rows per
+    match.  Output: league_id, edition, team_id, club, played, clean_sheets,
+    failed_to_score.
+    """
+    sides = _finished_sides(matches)
+    record = sides.groupBy(*SCOPE, "team_id").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("conceded") == 0).alias("clean_sheets"),
+        F.count_if(F.col("scored") == 0).alias("failed_to_score"),
+    )
+    return record.join(_names(clubs, "team_id", "club"), [*SCOPE, "team_id"], "left").select(
+        *SCOPE, "team_id", "club", "played", "clean_sheets", "failed_to_score")

@@ -495,3 +495,22 @@ def club_name_title_case(club_loads: DataFrame) -> DataFrame:
     """Every distinct club spelling with its title-cased form."""
     names = club_loads.select("name").filter(F.col("name").isNotNull()).distinct()
     return names.select("name", title_case("name").alias("title"))
+
+
+def player_form(points_by_gameweek: DataFrame, names: DataFrame, last: int = 5) -> DataFrame:
+    """Each player's points over their last ``last`` finished gameweeks.
+
+    Reads the per-gameweek points rebuilt from snapshots
+    (``player_points_by_gameweek``); the window keeps at most ``last`` rows
+    per player in each map task.  Output: league_id, edition, id, web_name
+    (newest), n_gameweeks, points_last5, average_last5, last_gameweek.
+    """
+    recent = top_n(points_by_gameweek, [*SCOPE, "id"], [F.col("gameweek").desc()], last, "_rn")
+    form = recent.groupBy(*SCOPE, "id").agg(
+        F.count(F.lit(1)).alias("n_gameweeks"),
+        F.sum("points").alias("points_last5"),
+        F.avg("points").alias("average_last5"),
+        F.max("gameweek").alias("last_gameweek"),
+    )
+    return form.join(names, [*SCOPE, "id"], "left").select(
+        *SCOPE, "id", "web_name", "n_gameweeks", "points_last5", "average_last5", "last_gameweek")

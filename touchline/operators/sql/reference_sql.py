@@ -910,6 +910,31 @@ SELECT * FROM (VALUES
 """
 
 
+PLAYER_FORM = "WITH " + PLAYER_NAMES_CTE.strip() + ", pg AS (" + PLAYER_POINTS_BY_GAMEWEEK + """)
+SELECT r.league_id, r.edition, r.id, pn.web_name, CAST(count(*) AS BIGINT) AS n_gameweeks,
+       CAST(sum(points) AS BIGINT) AS points_last5, avg(points) AS average_last5, max(gameweek) AS last_gameweek
+FROM (SELECT *, row_number() OVER (PARTITION BY league_id, edition, id ORDER BY gameweek DESC) AS k FROM pg) r
+LEFT JOIN pn ON pn.league_id = r.league_id AND pn.edition = r.edition AND pn.id = r.id
+WHERE k <= 5
+GROUP BY r.league_id, r.edition, r.id, pn.web_name
+"""
+
+CLEAN_SHEET_TABLE = _with(MATCHES_CTE, CLUBS_CTE) + """
+, s AS (
+  SELECT league_id, edition, team_h AS team_id, team_h_score AS scored, team_a_score AS conceded FROM sm
+  WHERE finished AND team_h_score IS NOT NULL AND team_a_score IS NOT NULL
+  UNION ALL
+  SELECT league_id, edition, team_a, team_a_score, team_h_score FROM sm
+  WHERE finished AND team_h_score IS NOT NULL AND team_a_score IS NOT NULL
+)
+SELECT s.league_id, s.edition, s.team_id, c.name AS club, CAST(count(*) AS BIGINT) AS played,
+       CAST(count(*) FILTER (WHERE conceded = 0) AS BIGINT) AS clean_sheets,
+       CAST(count(*) FILTER (WHERE scored = 0) AS BIGINT) AS failed_to_score
+FROM s LEFT JOIN cl c ON c.league_id = s.league_id AND c.edition = s.edition AND c.id = s.team_id
+GROUP BY s.league_id, s.edition, s.team_id, c.name
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Every query this module can state, by query name."""
     return {
@@ -976,4 +1001,6 @@ def all_sql() -> dict[str, str]:
         "orphan_references": ORPHAN_REFERENCES,
         "club_uniqueness_violations": CLUB_UNIQUENESS_VIOLATIONS,
         "staging_quality_report": STAGING_QUALITY_REPORT,
+        "player_form": PLAYER_FORM,
+        "clean_sheet_table": CLEAN_SHEET_TABLE,
     }

@@ -386,3 +386,16 @@ def player_change_history(spark: SparkSession, root: str) -> DataFrame:
 def club_membership_changes(spark: SparkSession, root: str) -> DataFrame:
     return players.club_membership_changes(RawTables(spark, root).club_loads)
 
+
+
+def player_form(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's points over their last five finished gameweeks."""
+    raw = RawTables(spark, root)
+    by_gameweek = players.player_points_by_gameweek(raw.player_loads, raw.gameweek_loads)
+    return players.player_form(by_gameweek, players.player_names(raw.player_loads))
+
+
+def clean_sheet_table(spark: SparkSession, root: str) -> DataFrame:
+    """Clean sheets and matches without a goal per club."""
+    d = LeagueData(spark, root)
+    return league.clean_sheet_table(d.matches, d.clubs)
