@@ -106,10 +106,15 @@ def match_results(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame) ->
     return results.distinct() if names_collide(clubs) else results
 
 
+def _played(matches: DataFrame, finished_only: bool) -> DataFrame:
+    """All matches, or only finished ones; goal totals count matches in play by default."""
+    return matches.filter(F.col("finished")) if finished_only else matches
+
+
 def _side_total(matches: DataFrame, clubs: DataFrame, team_col: str, score_col: str,
-                out_col: str) -> DataFrame:
+                out_col: str, finished_only: bool = False) -> DataFrame:
     totals = (
-        matches.groupBy(*SCOPE, F.col(team_col).alias("team_id"))
+        _played(matches, finished_only).groupBy(*SCOPE, F.col(team_col).alias("team_id"))
         .agg(F.sum(score_col).alias(out_col))
     )
     return (
@@ -119,38 +124,38 @@ def _side_total(matches: DataFrame, clubs: DataFrame, team_col: str, score_col:
     )
 
 
-def goals_scored_home(matches: DataFrame, clubs: DataFrame) -> DataFrame:
+def goals_scored_home(matches: DataFrame, clubs: DataFrame, finished_only: bool = False) -> DataFrame:
     """Goals each team scored at home, finished or not (NULL when all scores are NULL)."""
-    return _side_total(matches, clubs, "team_h", "team_h_score", "goals_scored")
+    return _side_total(matches, clubs, "team_h", "team_h_score", "goals_scored", finished_only)
 
 
-def goals_scored_away(matches: DataFrame, clubs: DataFrame) -> DataFrame:
+def goals_scored_away(matches: DataFrame, clubs: DataFrame, finished_only: bool = False) -> DataFrame:
     """Goals each team scored away, finished or not."""
-    return _side_total(matches, clubs, "team_a", "team_a_score", "goals_scored")
+    return _side_total(matches, clubs, "team_a", "team_a_score", "goals_scored", finished_only)
 
 
-def goals_conceded_home(matches: DataFrame, clubs: DataFrame) -> DataFrame:
+def goals_conceded_home(matches: DataFrame, clubs: DataFrame, finished_only: bool = False) -> DataFrame:
     """Goals each team conceded at home, finished or not."""
-    return _side_total(matches, clubs, "team_h", "team_a_score", "goals_conceded")
+    return _side_total(matches, clubs, "team_h", "team_a_score", "goals_conceded", finished_only)
 
 
-def goals_conceded_away(matches: DataFrame, clubs: DataFrame) -> DataFrame:
+def goals_conceded_away(matches: DataFrame, clubs: DataFrame, finished_only: bool = False) -> DataFrame:
     """Goals each team conceded away, finished or not."""
-    return _side_total(matches, clubs, "team_a", "team_h_score", "goals_conceded")
+    return _side_total(matches, clubs, "team_a", "team_h_score", "goals_conceded", finished_only)
 
 
 def _zero_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0).cast("bigint"))
 
 
-def goal_difference(matches: DataFrame, clubs: DataFrame) -> DataFrame:
+def goal_difference(matches: DataFrame, clubs: DataFrame, finished_only: bool = False) -> DataFrame:
     """Goals scored and conceded over home and away matches, and their difference.
 
     A side without scores counts 0, so a team that only played at home still
     gets a row with complete figures.
     """
     totals = (
-        match_sides(matches)
+        match_sides(_played(matches, finished_only))
         .groupBy(*SCOPE, "team_id")
         .agg(_zero_sum(F.col("scored")).alias("goals_scored"),
              _zero_sum(F.col("conceded")).alias("goals_conceded"))
@@ -197,12 +202,13 @@ def counted_results(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame)
     )
 
 
-def standings(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame) -> DataFrame:
+def standings(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame,
+              finished_only: bool = False) -> DataFrame:
     """League table per league edition, best first.
 
     w, d and l count the counted results at both venues; goals come from
-    ``goal_difference`` and so include unfinished and repeated matches.
-    Teams named '' are left out.
+    ``goal_difference`` and so include unfinished and repeated matches
+    unless ``finished_only``.  Teams named '' are left out.
     """
     results = counted_results(matches, clubs, gameweeks)
     home = F.struct(F.col("home_id").alias("team_id"), F.col("result_f_home").alias("result"))
@@ -214,7 +220,7 @@ def standings(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame) -> Dat
              F.count_if(F.col("result") == "D").alias("d"),
              F.count_if(F.col("result") == "L").alias("l"))
     )
-    goals = goal_difference(matches, clubs).select(
+    goals = goal_difference(matches, clubs, finished_only).select(
         *SCOPE, "team_id", F.col("goals_scored").alias("gf"),
         F.col("goals_conceded").alias("gc"), F.col("goal_difference").alias("gd"))
     zero = F.lit(0).cast("bigint")
