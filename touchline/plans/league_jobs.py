@@ -21,32 +21,48 @@ from pyspark.sql import functions as F
 from touchline import SCOPE
 from touchline.operators import gameweeks as gw_marts
 from touchline.operators import league, players, staging
+from touchline.session import shared_folder
 from touchline.sources.tables import RawTables
 
 
 class LeagueData:
-    """Raw and staged frames of one raw folder, built on first use."""
+    """Raw and staged frames of one raw folder, built on first use.
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None):
+    With ``materialize=True`` each staged table is written once to the
+    shared folder and read back, so a job that builds many marts from the
+    same staging tables de-duplicates every raw table only once (the plans
+    of separate marts prune different columns, so Spark could not share the
+    work otherwise), and the written tables cut the lineage.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of=None, materialize: bool = False):
         self.spark = spark
         self.raw = RawTables(spark, root)
         self.as_of = as_of
+        self._folder = shared_folder(spark, "staged") if materialize else None
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        if self._folder is None:
+            return df
+        path = f"{self._folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def matches(self) -> DataFrame:
-        return staging.stage_matches(self.raw.fixture_loads, self.as_of)
+        return self._staged("matches", staging.stage_matches(self.raw.fixture_loads, self.as_of))
 
     @cached_property
     def clubs(self) -> DataFrame:
-        return staging.latest_clubs(self.raw.club_loads)
+        return self._staged("clubs", staging.latest_clubs(self.raw.club_loads))
 
     @cached_property
     def teams(self) -> DataFrame:
-        return staging.stage_teams(self.raw.club_loads, self.as_of)
+        return self._staged("teams", staging.stage_teams(self.raw.club_loads, self.as_of))
 
     @cached_property
     def gameweek_rows(self) -> DataFrame:
-        return staging.latest_gameweek_rows(self.raw.gameweek_loads)
+        return self._staged("gameweek_rows", staging.latest_gameweek_rows(self.raw.gameweek_loads))
 
     @cached_property
     def gameweeks(self) -> DataFrame:
@@ -54,15 +70,15 @@ class LeagueData:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return staging.stage_positions(self.raw.position_loads, self.as_of)
+        return self._staged("positions", staging.stage_positions(self.raw.position_loads, self.as_of))
 
     @cached_property
     def staged_players(self) -> DataFrame:
-        return staging.stage_players(self.raw.player_loads, self.as_of)
+        return self._staged("staged_players", staging.stage_players(self.raw.player_loads, self.as_of))
 
     @cached_property
     def current(self) -> DataFrame:
-        return players.current_players(self.raw.player_loads)
+        return self._staged("current", players.current_players(self.raw.player_loads))
 
     @cached_property
     def results(self) -> DataFrame:
@@ -98,7 +114,7 @@ class LeagueData:
 
     @cached_property
     def summary(self) -> DataFrame:
-        names = players.player_names(self.raw.player_loads)
+        names = self._staged("player_names", players.player_names(self.raw.player_loads))
         return gw_marts.gameweek_summary(self.gameweeks, names)
 
     # Dashboard defaults -------------------------------------------------

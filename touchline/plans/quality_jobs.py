@@ -45,7 +45,7 @@ def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 35 mart assertions with their failure counts."""
-    plan, unique = _mart_plan(LeagueData(spark, root))
+    plan, unique = _mart_plan(LeagueData(spark, root, materialize=True))
     return quality.mart_quality_report(spark, plan, unique)
 
 
@@ -56,7 +56,7 @@ def chip_play_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def club_uniqueness_violations(spark: SparkSession, root: str) -> DataFrame:
     """Club or team names repeated within a league edition of a goal mart or the standings."""
-    d = LeagueData(spark, root)
+    d = LeagueData(spark, root, materialize=True)
     marts = {name: (df, "club") for name, df in _goal_marts(d).items()}
     marts["standings"] = (d.standings, "team")
     return quality.club_uniqueness_violations(marts)
@@ -89,7 +89,7 @@ def load_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """One health row per league edition combining every quality signal."""
-    d = LeagueData(spark, root)
+    d = LeagueData(spark, root, materialize=True)
     raw = d.raw
     plan, unique = _mart_plan(d)
     return quality.data_quality_dashboard(
