@@ -70,7 +70,12 @@ def _names(clubs: DataFrame, id_col: str, name_col: str, source: str = "name") -
 
 
 def results_with_ids(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame) -> DataFrame:
-    """Finished matches as result rows, with the team ids kept beside the names."""
+    """Finished matches as distinct result rows, with the team ids beside the names."""
+    return result_rows(matches, clubs, gameweeks).distinct()
+
+
+def result_rows(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame) -> DataFrame:
+    """Finished matches as result rows (one per fixture), with team ids and names."""
     finished = matches.filter(F.col("finished") & F.col("event").isNotNull())
     gw = gameweeks.select(*SCOPE, F.col("id").alias("event"), "name")
     joined = (
@@ -91,7 +96,7 @@ def results_with_ids(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame)
         outcome("team_h_score", "team_a_score").alias("result_f_home"),
         outcome_points("team_h_score", "team_a_score").alias("points_f_home"),
         "kickoff_time",
-    ).distinct()
+    )
 
 
 def match_results(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame) -> DataFrame:
@@ -193,9 +198,11 @@ def counted_results(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame)
 
     Per (scope, gameweek name, home team, away team) the earliest kickoff
     counts; equal kickoffs are settled by home, then away goals ascending.
+    Rows still tied are identical in every column that is counted, so any of
+    them may stand for the others and no distinct is needed first.
     """
     return keep_first(
-        results_with_ids(matches, clubs, gameweeks),
+        result_rows(matches, clubs, gameweeks),
         [*SCOPE, "name", "home_id", "away_id"],
         [F.col("kickoff_time").asc_nulls_last(), F.col("home_team_goals").asc_nulls_last(),
          F.col("away_team_goals").asc_nulls_last()],
