@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 import tempfile
 
 import pytest
@@ -67,3 +68,27 @@ def test_team_history_closes_changed_rows_and_opens_new_ones(spark):
     assert second.filter(F.col("valid_to").isNull()).count() == 11
     third = history.team_of_week_history(second, _team(spark, changed), datetime.datetime(2025, 9, 15))
     assert sorted(map(tuple, third.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)
+
+
+def test_csv_export_reads_back_the_same_rows(spark, odd_dir):
+    from touchline.plans import load_jobs
+
+    target = tempfile.mkdtemp(prefix="csv-test-") + "/sheet"
+    back = load_jobs.export_player_sheet_csv(spark, odd_dir, target=target)
+    sheet = load_jobs.LeagueData(spark, odd_dir).sheet.select(*back.columns)
+    assert back.schema == sheet.schema
+    assert back.exceptAll(sheet).count() == 0 and sheet.exceptAll(back).count() == 0
+    part = next(n for n in sorted(os.listdir(target)) if n.endswith(".csv"))
+    with open(os.path.join(target, part), encoding="utf-8") as handle:
+        assert handle.readline().rstrip("\n") == ",".join(back.columns)
+
+
+def test_fact_append_replay_adds_nothing(spark, data_dir):
+    from touchline.plans import load_jobs
+
+    folder = f"{data_dir}/sf0.001"
+    target = tempfile.mkdtemp(prefix="fact-replay-") + "/fact"
+    first = load_jobs.append_player_fixture_fact(spark, folder, target=target).count()
+    again = load_jobs.append_player_fixture_fact(spark, folder, target=target)
+    assert again.count() == first
+    assert again.columns[-1] == "_load_id"
