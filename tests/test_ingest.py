@@ -125,3 +125,28 @@ def test_ingest_round_trip_and_rerun(spark):
     assert spark.read.parquet(f"{target}/club_loads").count() == 4
     assert spark.read.parquet(f"{target}/_quarantine").count() == 2
     assert len(os.listdir(f"{target}/fixture_loads")) >= 1
+
+
+def test_step_killed_before_its_manifest_is_rerun_without_duplicates(spark, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    target = tempfile.mkdtemp(prefix="ingest-crash-")
+    landed = landed_frame(spark)
+    real = DataFrameWriter.parquet
+
+    def failing(self, path, *args, **kwargs):
+        if str(path).endswith("/_manifest"):
+            raise RuntimeError("executor lost")  # the failure is made up for the test
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    try:
+        ingest.ingest_landed_files(spark, landed, target, base_load_id=40)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    report = ingest.ingest_landed_files(spark, landed, target, base_load_id=40)
+    ids = sorted(r["load_id"] for r in report.collect() if r["load_id"] is not None)
+    assert ids == [41, 42]
+    assert spark.read.parquet(f"{target}/club_loads").count() == 4
+    assert spark.read.parquet(f"{target}/fixture_loads").count() == 2

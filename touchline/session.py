@@ -24,6 +24,9 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Landed bodies are large (whole documents); small Arrow batches keep the
+    # per-file validation's Python memory bounded.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
