@@ -96,3 +96,26 @@ def gameweek_card(gameweeks: DataFrame, summary: DataFrame, gameweek: int) -> Da
     return rows.join(card, list(SCOPE), "left").select(
         *SCOPE, "gameweek", "transfers_made", "most_captained", "most_transferred_in",
         "top_player", "points", "average_points", "highest_points")
+
+
+def captain_returns(gameweeks: DataFrame, points_by_gameweek: DataFrame,
+                    names: DataFrame) -> DataFrame:
+    """Per finished gameweek: the most captained player's points against the top score.
+
+    The captain's points come from the snapshots taken while that gameweek
+    was current and finished (``player_points_by_gameweek``); a captain with
+    no such snapshot has NULL points.  Output: league_id, edition, gameweek,
+    captain_id, captain, captain_points, top_points, points_behind_top.
+    """
+    finished = gameweeks.filter(F.col("finished")).select(
+        *SCOPE, F.col("id").alias("gameweek"), F.col("most_captained").alias("captain_id"),
+        F.col("top_element_info__points").alias("top_points"))
+    points = points_by_gameweek.select(*SCOPE, F.col("id").alias("captain_id"), "gameweek",
+                                       F.col("points").alias("captain_points"))
+    named = names.select(*SCOPE, F.col("id").alias("captain_id"), F.col("web_name").alias("captain"))
+    return (
+        finished.join(points, [*SCOPE, "captain_id", "gameweek"], "left")
+        .join(named, [*SCOPE, "captain_id"], "left")
+        .select(*SCOPE, "gameweek", "captain_id", "captain", "captain_points", "top_points",
+                (F.col("top_points") - F.col("captain_points")).alias("points_behind_top"))
+    )

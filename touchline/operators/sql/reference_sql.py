@@ -935,6 +935,18 @@ GROUP BY s.league_id, s.edition, s.team_id, c.name
 """
 
 
+CAPTAIN_RETURNS = _with(GAMEWEEKS_CTE, PLAYER_NAMES_CTE) + ", pg AS (" + PLAYER_POINTS_BY_GAMEWEEK + """)
+SELECT g.league_id, g.edition, g.id AS gameweek, g.most_captained AS captain_id, pn.web_name AS captain,
+       pg.points AS captain_points, g.top_element_info__points AS top_points,
+       g.top_element_info__points - pg.points AS points_behind_top
+FROM gw g
+LEFT JOIN pg ON pg.league_id = g.league_id AND pg.edition = g.edition AND pg.id = g.most_captained
+            AND pg.gameweek = g.id
+LEFT JOIN pn ON pn.league_id = g.league_id AND pn.edition = g.edition AND pn.id = g.most_captained
+WHERE g.finished
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Every query this module can state, by query name."""
     return {
@@ -1003,4 +1015,5 @@ def all_sql() -> dict[str, str]:
         "staging_quality_report": STAGING_QUALITY_REPORT,
         "player_form": PLAYER_FORM,
         "clean_sheet_table": CLEAN_SHEET_TABLE,
+        "captain_returns": CAPTAIN_RETURNS,
     }

@@ -415,3 +415,11 @@ def clean_sheet_table(spark: SparkSession, root: str) -> DataFrame:
     """Clean sheets and matches without a goal per club."""
     d = LeagueData(spark, root)
     return league.clean_sheet_table(d.matches, d.clubs)
+
+
+def captain_returns(spark: SparkSession, root: str) -> DataFrame:
+    """The most captained player's points against the top score, per finished gameweek."""
+    d = LeagueData(spark, root)
+    by_gameweek = players.player_points_by_gameweek(d.raw.player_loads, d.raw.gameweek_loads)
+    return gw_marts.captain_returns(d.gameweeks, by_gameweek,
+                                    players.player_names(d.raw.player_loads))
