@@ -18,7 +18,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import SCOPE
 from touchline.operators import gameweeks as gw_marts
 from touchline.operators import league, players, staging
 from touchline.session import shared_folder
