@@ -214,7 +214,6 @@ def orphan_references(club_loads: DataFrame, position_loads: DataFrame, player_l
     load_key = [*SCOPE, "_load_id"]
     club_ids = club_loads.select(*load_key, F.col("id").alias("team")).distinct()
     pos_ids = position_loads.select(*load_key, F.col("id").alias("element_type")).distinct()
-    player_ids = player_loads.select(*load_key, F.col("id").alias("pid")).distinct()
 
     player_team = (player_loads.select(*load_key, "team")
                    .join(club_ids, [*load_key, "team"], "left_anti")
@@ -229,7 +228,14 @@ def orphan_references(club_loads: DataFrame, position_loads: DataFrame, player_l
         *load_key, "_row_id",
         F.explode(F.array_compact(F.array("most_selected", "most_transferred_in", "top_element",
                                           "most_captained", "most_vice_captained"))).alias("pid"))
-    gameweek_player = (refs.join(player_ids, [*load_key, "pid"], "left_anti")
+    # The referenced ids are few next to the player rows (five per gameweek
+    # row); probing the player rows against that list finds the ones that
+    # exist without first de-duplicating the largest table, and adaptive
+    # execution broadcasts the list when its measured size allows.
+    wanted = refs.select(*load_key, "pid").distinct()
+    found = (player_loads.select(*load_key, F.col("id").alias("pid"))
+             .join(wanted, [*load_key, "pid"], "left_semi").distinct())
+    gameweek_player = (refs.join(found, [*load_key, "pid"], "left_anti")
                        .select(*SCOPE, "_row_id").distinct()
                        .groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("n_rows"))
                        .withColumn("check", F.lit("gameweek_player")))
