@@ -112,3 +112,17 @@ def test_laws_hold(spark, sf_small):
                              F.count_if(F.col("played") != F.col("w") + F.col("d") + F.col("l"))
                              .alias("bad")).first()
     assert totals["w"] == totals["l"] and totals["bad"] == 0
+
+
+def test_rows_repeat_only_through_a_shared_club_name(spark):
+    # Clubs 1 and 5 share the name "Alder"; their identical results must appear once.
+    names = {**CLUBS, 5: "Alder"}
+    rows = [(101, 1, 1, 2, 2, 0, True, "2025-08-16"), (201, 1, 5, 2, 2, 0, True, "2025-08-16"),
+            (102, 1, 3, 4, 1, 1, True, "2025-08-16")]
+    matches = staging.stage_matches(fixtures(spark, rows))
+    cl = staging.latest_clubs(clubs(spark, names))
+    gw = staging.stage_gameweeks(gameweeks(spark, [1]))
+    results = league.match_results(matches, cl, gw).collect()
+    assert sorted((r["home_team"], r["away_team"]) for r in results) == [("Alder", "Birch"), ("Cedar", "Dune")]
+    shared = league.shared_names(cl).collect()
+    assert [(r["_shared"]) for r in shared] == ["Alder"]

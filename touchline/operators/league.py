@@ -38,15 +38,36 @@ STANDINGS_COLUMNS = (
 )
 
 
-def names_collide(names: DataFrame, name_col: str = "name", id_col: str = "id") -> bool:
-    """True when two ids of one league edition share a name (NULL counts as a name).
+def shared_names(names: DataFrame, name_col: str = "name", id_col: str = "id") -> DataFrame:
+    """Names that two ids of one league edition share (NULL counts as a name).
 
-    Outputs that show names instead of ids are unique without a final
-    whole-row ``distinct`` exactly when this is False, so marts check it on
-    the small lookup and only then pay for the distinct.
+    Small: at most one row per club.  Outputs that show names instead of
+    ids can only repeat a row through such a name.
     """
     per_name = names.select(*SCOPE, name_col, id_col).distinct().groupBy(*SCOPE, name_col).count()
-    return not per_name.filter(F.col("count") > 1).isEmpty()
+    return per_name.filter(F.col("count") > 1).select(*SCOPE, F.col(name_col).alias("_shared"))
+
+
+def distinct_where_shared(rows: DataFrame, shared: DataFrame, name_cols: list[str]) -> DataFrame:
+    """Whole-row distinct, applied only to rows showing a shared name.
+
+    Callers build ``rows`` so that they are distinct per id; two rows can
+    then be equal only if a name in ``name_cols`` stands for two ids.  Rows
+    without such a name pass through untouched, the rest (usually none) go
+    through ``distinct``.  Exact, and no action runs while planning.
+    """
+    flagged = rows.withColumn("_clash", F.lit(False))
+    for i, col in enumerate(name_cols):
+        marks = shared.select(*[F.col(c).alias(f"_s{i}_{c}") for c in SCOPE],
+                              F.col("_shared").alias(f"_s{i}"), F.lit(True).alias(f"_hit{i}"))
+        cond = [flagged[c] == marks[f"_s{i}_{c}"] for c in SCOPE]
+        cond.append(flagged[col].eqNullSafe(marks[f"_s{i}"]))
+        flagged = (flagged.join(marks, cond, "left")
+                   .withColumn("_clash", F.col("_clash") | F.coalesce(f"_hit{i}", F.lit(False)))
+                   .drop(f"_s{i}", f"_hit{i}", *[f"_s{i}_{c}" for c in SCOPE]))
+    clean = flagged.filter(~F.col("_clash")).drop("_clash")
+    clash = flagged.filter(F.col("_clash")).drop("_clash").distinct()
+    return clean.unionByName(clash)
 
 
 def scope_season(matches: DataFrame) -> DataFrame:
@@ -104,11 +125,11 @@ def match_results(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame) ->
     outcomes and points for each side; one row per distinct result.
 
     Rows are already distinct with the team ids; dropping the ids can only
-    merge rows when two clubs share a name, so only then is a second
-    distinct needed.
+    merge rows whose home or away name is shared by two clubs, so only
+    those rows go through a second distinct.
     """
     results = results_with_ids(matches, clubs, gameweeks).select(*RESULT_COLUMNS)
-    return results.distinct() if names_collide(clubs) else results
+    return distinct_where_shared(results, shared_names(clubs), ["home_team", "away_team"])
 
 
 def _played(matches: DataFrame, finished_only: bool) -> DataFrame:

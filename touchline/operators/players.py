@@ -23,7 +23,7 @@ from touchline.functions import (
     title_case,
     top_n,
 )
-from touchline.operators.league import match_sides, names_collide
+from touchline.operators.league import distinct_where_shared, match_sides, shared_names
 from touchline.operators.staging import PLAYER_COLUMNS
 
 # Player-sheet metrics in the sheet's column order; the numeric-text ones are
@@ -148,9 +148,9 @@ def player_fixtures(current: DataFrame, matches: DataFrame, clubs: DataFrame,
     The fixtures become one row per club side, enriched with the gameweek
     name and both club names (small lookups); both sides are reduced to
     their distinct output values per (scope, club) before the join.  The
-    pairs are then distinct already unless two clubs of a league edition
-    share a name, which is checked on the club lookup; only then does the
-    wide output go through a final distinct.
+    pairs are then distinct already, except where two clubs of a league
+    edition share a name: only rows showing such a name go through a final
+    distinct.
     """
     sides = match_sides(matches, "event", "kickoff_time")
     gw = gameweeks.select(*SCOPE, F.col("id").alias("event"), "name")
@@ -176,7 +176,7 @@ def player_fixtures(current: DataFrame, matches: DataFrame, clubs: DataFrame,
         surrogate_key("web_name", "second_name", "opp", "name").alias("player_id"),
         *FACT_COLUMNS[4:],
     )
-    return joined.distinct() if names_collide(clubs) else joined
+    return distinct_where_shared(joined, shared_names(clubs), ["club"])
 
 
 def player_sheet(staged_players: DataFrame, team_rows: DataFrame) -> DataFrame:
@@ -186,8 +186,8 @@ def player_sheet(staged_players: DataFrame, team_rows: DataFrame) -> DataFrame:
     keeps a row per version and per season label of the scope.  Numeric
     text is read as double; bad text gives NULL.  Both sides are reduced to
     distinct output values per (scope, code) first; the joined rows are then
-    distinct unless two codes of a league edition share a spelling, which is
-    checked on the small team side before paying for a final distinct.
+    distinct, except where two codes of a league edition share a spelling:
+    only rows showing such a spelling go through a final distinct.
     """
     teams = team_rows.select(*SCOPE, F.col("code").alias("team_code"),
                              F.col("name").alias("club"), "season").distinct()
@@ -203,8 +203,8 @@ def player_sheet(staged_players: DataFrame, team_rows: DataFrame) -> DataFrame:
                                      *metrics).distinct()
     joined = versions.join(teams, [*SCOPE, "team_code"]).select(
         *SCOPE, "web_name", "second_name", "club", "season", *SHEET_METRICS)
-    collide = names_collide(teams, name_col="club", id_col="team_code")
-    return joined.distinct() if collide else joined
+    shared = shared_names(teams, name_col="club", id_col="team_code")
+    return distinct_where_shared(joined, shared, ["club"])
 
 
 def _leader_order(value: str = "value"):
