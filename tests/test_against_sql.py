@@ -7,13 +7,13 @@ import os
 import pytest
 
 from tests.conftest import duck_for, rows_of, sql_rows
-from touchline.operators.sql import reference_sql
+from touchline.operators.sql import statements
 from touchline.plans import league_jobs, load_jobs, quality_jobs
 
 JOBS = {**{n: getattr(league_jobs, n) for n in dir(league_jobs) if not n.startswith("_")},
         **{n: getattr(quality_jobs, n) for n in dir(quality_jobs) if not n.startswith("_")},
         **{n: getattr(load_jobs, n) for n in dir(load_jobs) if not n.startswith("_")}}
-SQL = reference_sql.all_sql()
+SQL = statements.all_sql()
 VOLATILE = {"team_of_week_history"}
 
 
