@@ -15,6 +15,7 @@ from touchline.functions.columns import (
 from touchline.functions.windows import (
     keep_first,
     keep_top_ties,
+    max_before_spread,
     number_rows,
     number_rows_spread,
     top_n,
@@ -25,6 +26,7 @@ __all__ = [
     "NULL_KEY_MARKER",
     "keep_first",
     "keep_top_ties",
+    "max_before_spread",
     "number_rows",
     "number_rows_spread",
     "numeric_text",

@@ -69,3 +69,30 @@ def number_rows_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return joined.withColumn(
         col, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
     ).drop("_part", "_seq", "_first", "_before")
+
+
+def max_before_spread(df: DataFrame, keys: Sequence[str], order: str, value: str, col: str,
+                      partitions: int | None = None) -> DataFrame:
+    """The greatest ``value`` among earlier rows (by ``order``) of the same key.
+
+    NULL for a key's first row.  Like ``number_rows_spread``, rows are
+    range-partitioned on (keys, order) so one key may span many tasks; each
+    block of a key inside one partition takes its running maximum locally,
+    and a small table of per-block maxima supplies the maximum of the key's
+    rows in earlier partitions.  ``order`` must be unique within a key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [*[F.col(k) for k in keys], F.col(order)]
+    ranged = (df.repartitionByRange(n, *sort)
+              .withColumn("_part", F.spark_partition_id()))
+    block = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max(value).over(block))
+    blocks = ranged.groupBy("_part", *keys).agg(F.max(value).alias("_block"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_part", *keys, F.max("_block").over(earlier).alias("_before"))
+    joined = local.join(F.broadcast(offsets), ["_part", *keys])
+    return joined.withColumn(
+        col, F.greatest(F.col("_local"), F.col("_before"))
+    ).drop("_part", "_local", "_before")

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline import SCOPE
-from touchline.functions import ACCEPTED_CHIPS
+from touchline.functions import ACCEPTED_CHIPS, max_before_spread
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
@@ -288,15 +288,15 @@ def replayed_batches(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> Data
 def load_inventory(feed_loads: DataFrame, fixture_loads: DataFrame) -> DataFrame:
     """Per league edition: loads, their time range, fixture loads and late landings.
 
-    A load is late when a load with a smaller id was fetched after it; the
-    running maximum of earlier fetch times finds them in one ordered pass
-    per league edition over the (small) load list.
+    A load is late when a load with a smaller id was fetched after it.  The
+    greatest earlier fetch time is computed spread over many tasks
+    (``max_before_spread``), since the most-polled league has by far the
+    longest load list.
     """
-    w = Window.partitionBy(*SCOPE).orderBy("_load_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    flagged = feed_loads.select(
-        *SCOPE, "_load_id", "loaded_at",
-        (F.max("loaded_at").over(w) > F.col("loaded_at")).alias("_late"))
+    flagged = max_before_spread(
+        feed_loads.select(*SCOPE, "_load_id", "loaded_at"), list(SCOPE), "_load_id",
+        "loaded_at", "_earlier",
+    ).withColumn("_late", F.col("_earlier") > F.col("loaded_at"))
     loads = flagged.groupBy(*SCOPE).agg(
         F.count(F.lit(1)).alias("n_loads"),
         F.min("loaded_at").alias("first_loaded_at"),
