@@ -456,3 +456,31 @@ def clean_sheet_table(matches: DataFrame, clubs: DataFrame) -> DataFrame:
     )
     return record.join(_names(clubs, "team_id", "club"), [*SCOPE, "team_id"], "left").select(
         *SCOPE, "team_id", "club", "played", "clean_sheets", "failed_to_score")
+
+
+def fixture_difficulty_run(matches: DataFrame, clubs: DataFrame, upcoming: int = 5) -> DataFrame:
+    """Each club's next ``upcoming`` unplayed fixtures with venue and difficulty.
+
+    Unplayed means not finished (NULL counts as not finished) with a known
+    kickoff; they are taken by kickoff, then code.  Difficulty is the
+    fixture's rating for the club's own side.  The window keeps at most
+    ``upcoming`` rows per club in each map task.  Output: league_id,
+    edition, team_id, club, rank, code, gameweek, kickoff_time, opponent,
+    venue ('H' or 'A'), difficulty.
+    """
+    ahead = matches.filter(~F.coalesce(F.col("finished"), F.lit(False))
+                           & F.col("kickoff_time").isNotNull())
+    home = F.struct(F.col("team_h").alias("team_id"), F.col("team_a").alias("opp_id"),
+                    F.lit("H").alias("venue"), F.col("team_h_difficulty").alias("difficulty"))
+    away = F.struct(F.col("team_a").alias("team_id"), F.col("team_h").alias("opp_id"),
+                    F.lit("A").alias("venue"), F.col("team_a_difficulty").alias("difficulty"))
+    sides = ahead.select(*SCOPE, "code", F.col("event").alias("gameweek"), "kickoff_time",
+                         F.inline(F.array(home, away)))
+    nxt = top_n(sides, [*SCOPE, "team_id"], [F.col("kickoff_time").asc(), F.col("code").asc()],
+                upcoming)
+    return (
+        nxt.join(_names(clubs, "team_id", "club"), [*SCOPE, "team_id"], "left")
+        .join(_names(clubs, "opp_id", "opponent"), [*SCOPE, "opp_id"], "left")
+        .select(*SCOPE, "team_id", "club", "rank", "code", "gameweek", "kickoff_time",
+                "opponent", "venue", "difficulty")
+    )

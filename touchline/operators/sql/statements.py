@@ -947,6 +947,26 @@ WHERE g.finished
 """
 
 
+FIXTURE_DIFFICULTY_RUN = _with(MATCHES_CTE, CLUBS_CTE) + """
+, s AS (
+  SELECT league_id, edition, code, event AS gameweek, kickoff_time, team_h AS team_id, team_a AS opp_id,
+         'H' AS venue, team_h_difficulty AS difficulty
+  FROM sm WHERE NOT coalesce(finished, false) AND kickoff_time IS NOT NULL
+  UNION ALL
+  SELECT league_id, edition, code, event, kickoff_time, team_a, team_h, 'A', team_a_difficulty
+  FROM sm WHERE NOT coalesce(finished, false) AND kickoff_time IS NOT NULL
+),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY league_id, edition, team_id
+                                        ORDER BY kickoff_time, code) AS INTEGER) AS rank FROM s)
+SELECT r.league_id, r.edition, r.team_id, c.name AS club, r.rank, r.code, r.gameweek, r.kickoff_time,
+       o.name AS opponent, r.venue, r.difficulty
+FROM r
+LEFT JOIN cl c ON c.league_id = r.league_id AND c.edition = r.edition AND c.id = r.team_id
+LEFT JOIN cl o ON o.league_id = r.league_id AND o.edition = r.edition AND o.id = r.opp_id
+WHERE r.rank <= 5
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Every query this module can state, by query name."""
     return {
@@ -1016,4 +1036,5 @@ def all_sql() -> dict[str, str]:
         "player_form": PLAYER_FORM,
         "clean_sheet_table": CLEAN_SHEET_TABLE,
         "captain_returns": CAPTAIN_RETURNS,
+        "fixture_difficulty_run": FIXTURE_DIFFICULTY_RUN,
     }

@@ -422,3 +422,9 @@ def captain_returns(spark: SparkSession, root: str) -> DataFrame:
     by_gameweek = players.player_points_by_gameweek(d.raw.player_loads, d.raw.gameweek_loads)
     return gw_marts.captain_returns(d.gameweeks, by_gameweek,
                                     players.player_names(d.raw.player_loads))
+
+
+def fixture_difficulty_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each club's next five unplayed fixtures with venue and difficulty."""
+    d = LeagueData(spark, root)
+    return league.fixture_difficulty_run(d.matches, d.clubs)
