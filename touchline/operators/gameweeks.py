@@ -19,35 +19,38 @@ CHIP_COLUMNS = (("3xc", "chip_3xc"), ("wildcard", "wildcard"), ("bboost", "bboos
                 ("freehit", "freehit"))
 
 
+# Player ids a gameweek names, and the output column each one resolves to.
+SUMMARY_ROLES = (("most_transferred_in", "most_transferred_in"), ("most_selected", "most_selected"),
+                 ("most_captained", "most_captained"), ("top_element", "most_points"))
+
+
 def gameweek_summary(gameweeks: DataFrame, names: DataFrame) -> DataFrame:
     """Finished gameweeks with scores, transfers and four players' names.
 
     A gameweek whose most transferred-in, most selected, most captained or
-    top player is NULL or unknown is left out.
+    top player is NULL or unknown is left out.  The four ids become four rows
+    resolved by one join to the name lookup (instead of one join per role),
+    and one aggregate folds them back, keeping gameweeks with all four found.
     """
     finished = gameweeks.filter(F.col("finished"))
-
-    def role(id_col: str, out: str) -> DataFrame:
-        return names.select(*SCOPE, F.col("id").alias(id_col), F.col("web_name").alias(out))
-
-    joined = (
-        finished
-        .join(role("most_transferred_in", "most_transferred_in_name"), [*SCOPE, "most_transferred_in"])
-        .join(role("most_selected", "most_selected_name"), [*SCOPE, "most_selected"])
-        .join(role("most_captained", "most_captained_name"), [*SCOPE, "most_captained"])
-        .join(role("top_element", "most_points"), [*SCOPE, "top_element"])
-    )
-    return joined.select(
+    roles = F.array(*[F.struct(F.lit(out).alias("role"), F.col(src).alias("pid"))
+                      for src, out in SUMMARY_ROLES])
+    wanted = finished.select(*SCOPE, "id", F.inline(roles))
+    resolved = wanted.join(names.select(*SCOPE, F.col("id").alias("pid"), "web_name"),
+                           [*SCOPE, "pid"])
+    folded = resolved.groupBy(*SCOPE, "id").agg(
+        F.count(F.lit(1)).alias("_found"),
+        *[F.max(F.when(F.col("role") == out, F.col("web_name"))).alias(out) for _, out in SUMMARY_ROLES],
+    ).filter(F.col("_found") == len(SUMMARY_ROLES))
+    fields = finished.select(*SCOPE, "id", "name", "average_entry_score", "highest_score",
+                             "top_element_info__points", "transfers_made", "season")
+    return fields.join(folded, [*SCOPE, "id"]).select(
         *SCOPE, "id", "name",
         F.col("average_entry_score").alias("average_points"),
         F.col("highest_score").alias("highest_points"),
         F.col("top_element_info__points").alias("points"),
         F.col("transfers_made").alias("gameweek_transfers"),
-        F.col("most_transferred_in_name").alias("most_transferred_in"),
-        F.col("most_selected_name").alias("most_selected"),
-        F.col("most_captained_name").alias("most_captained"),
-        "most_points",
-        "season",
+        "most_transferred_in", "most_selected", "most_captained", "most_points", "season",
     )
 
 
