@@ -199,26 +199,31 @@ def match_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def goals_scored_home(spark: SparkSession, root: str) -> DataFrame:
+    """Goals each club scored at home per league edition, finished or not."""
     d = LeagueData(spark, root)
     return league.goals_scored_home(d.matches, d.clubs)
 
 
 def goals_scored_away(spark: SparkSession, root: str) -> DataFrame:
+    """Goals each club scored away per league edition, finished or not."""
     d = LeagueData(spark, root)
     return league.goals_scored_away(d.matches, d.clubs)
 
 
 def goals_conceded_home(spark: SparkSession, root: str) -> DataFrame:
+    """Goals each club conceded at home per league edition, finished or not."""
     d = LeagueData(spark, root)
     return league.goals_conceded_home(d.matches, d.clubs)
 
 
 def goals_conceded_away(spark: SparkSession, root: str) -> DataFrame:
+    """Goals each club conceded away per league edition, finished or not."""
     d = LeagueData(spark, root)
     return league.goals_conceded_away(d.matches, d.clubs)
 
 
 def goal_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Goals scored and conceded over both venues, and their difference, per club."""
     d = LeagueData(spark, root)
     return league.goal_difference(d.matches, d.clubs)
 
@@ -229,48 +234,58 @@ def standings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """The team dimension: every staged club row with every season label of its league edition."""
     return LeagueData(spark, root).team_seasons
 
 
 def latest_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    """The latest played gameweek and the current season of each league edition."""
     return LeagueData(spark, root).gameweek_of_scope
 
 
 def last_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    """The highest gameweek id of each league edition, played or not."""
     return league.last_gameweek(LeagueData(spark, root).gameweeks)
 
 
 def home_away_table(spark: SparkSession, root: str) -> DataFrame:
+    """Home and away goals scored and conceded per club in one row."""
     d = LeagueData(spark, root)
     return league.home_away_table(d.matches, d.clubs)
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Record between every pair of clubs that met: matches, wins each, draws and goals."""
     d = LeagueData(spark, root)
     return league.head_to_head(d.matches, d.clubs)
 
 
 def form_guide(spark: SparkSession, root: str) -> DataFrame:
+    """Each club's last five finished results as a W/D/L string, with their points."""
     d = LeagueData(spark, root)
     return league.form_guide(d.matches, d.clubs)
 
 
 def standings_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    """The league table after every gameweek, with cumulative figures and positions."""
     d = LeagueData(spark, root)
     return league.standings_by_gameweek(d.matches, d.clubs, d.gameweeks)
 
 
 def season_totals(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
+    """Season summary per club from the standings (default: the latest season)."""
     d = LeagueData(spark, root)
     return league.season_totals(d.standings, season or d.latest_season())
 
 
 def league_table(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
+    """Ordered league table with positions, for one season or (default) every season."""
     return league.league_table(LeagueData(spark, root).standings, season)
 
 
 def team_matches(spark: SparkSession, root: str, season: str | None = None,
                  team: str | None = None) -> DataFrame:
+    """All results of one club in a season, newest first (defaults: latest season, first club)."""
     d = LeagueData(spark, root)
     season = season or d.latest_season()
     team = team or d.first_club(season)
@@ -278,27 +293,32 @@ def team_matches(spark: SparkSession, root: str, season: str | None = None,
 
 
 def recent_matches(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The last ``n`` results of each league edition as score lines."""
     return league.recent_matches(LeagueData(spark, root).results, n)
 
 
 # Gameweek marts ------------------------------------------------------------
 
 def gameweek_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Finished gameweeks with scores, transfers and the names of four headline players."""
     return LeagueData(spark, root).summary
 
 
 def chip_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Chip plays of each finished gameweek; a gameweek without any keeps one empty row."""
     d = LeagueData(spark, root)
     return gw_marts.chip_usage(d.gameweek_rows, d.gameweeks)
 
 
 def chip_counts(spark: SparkSession, root: str, gameweek: int | None = None) -> DataFrame:
+    """Plays of each of the four chips in one gameweek (default: latest finished), 0 when absent."""
     d = LeagueData(spark, root)
     g = gameweek if gameweek is not None else d.latest_finished_gameweek()
     return gw_marts.chip_counts(d.gameweek_rows, g)
 
 
 def gameweek_card(spark: SparkSession, root: str, gameweek: int | None = None) -> DataFrame:
+    """Headline card of one gameweek (default: the latest finished one)."""
     d = LeagueData(spark, root)
     g = gameweek if gameweek is not None else d.latest_finished_gameweek()
     return gw_marts.gameweek_card(d.gameweeks, d.summary, g)
@@ -307,98 +327,119 @@ def gameweek_card(spark: SparkSession, root: str, gameweek: int | None = None) -
 # Player marts --------------------------------------------------------------
 
 def current_players(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of every player, one row per player id and web name."""
     return LeagueData(spark, root).current
 
 
 def injury_news(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct player news other than transfers, with position, club and date."""
     return LeagueData(spark, root).injuries
 
 
 def team_of_week(spark: SparkSession, root: str) -> DataFrame:
+    """Best goalkeeper and best ten outfield players of each league edition."""
     return LeagueData(spark, root).team_of_week
 
 
 def transfers_in(spark: SparkSession, root: str) -> DataFrame:
+    """Most transferred-in players of the current gameweek, per position and name."""
     d = LeagueData(spark, root)
     return players.transfers(d.current, d.positions, d.clubs, d.gameweek_of_scope, "in")
 
 
 def transfers_out(spark: SparkSession, root: str) -> DataFrame:
+    """Most transferred-out players of the current gameweek, per position and name."""
     d = LeagueData(spark, root)
     return players.transfers(d.current, d.positions, d.clubs, d.gameweek_of_scope, "out")
 
 
 def player_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """The player-by-fixture fact: each current player with every fixture of their club."""
     return LeagueData(spark, root).fixtures_fact
 
 
 def player_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboards' player sheet: every player version with club, season and 28 metrics."""
     return LeagueData(spark, root).sheet
 
 
 def top_players(spark: SparkSession, root: str, metric: str = "total_points",
                 n: int = 10) -> DataFrame:
+    """Top ``n`` player-sheet rows per league edition by one metric."""
     return players.top_players(LeagueData(spark, root).sheet, metric, n)
 
 
 def top_unique_players(spark: SparkSession, root: str, metric: str = "assists") -> DataFrame:
+    """Top ten by assists or minutes with repeated names removed."""
     return players.top_unique_players(LeagueData(spark, root).sheet, metric)
 
 
 def search_players(spark: SparkSession, root: str, pattern: str = "an",
                    metric: str = "total_points") -> DataFrame:
+    """Case-insensitive regex search on player names, best first by a metric."""
     return players.search_players(LeagueData(spark, root).sheet, pattern, metric)
 
 
 def transfer_leaders(spark: SparkSession, root: str, direction: str = "in",
                      n: int = 10) -> DataFrame:
+    """Top 10 or 15 player-sheet rows by gameweek transfers in or out."""
     return players.transfer_leaders(LeagueData(spark, root).sheet, direction, n)
 
 
 def injury_feed(spark: SparkSession, root: str, mode: str = "latest",
                 season: str | None = None, club: str = "All") -> DataFrame:
+    """Newest injury news: 40 for a season and club, 5 overall, or a whole season."""
     return players.injury_feed(LeagueData(spark, root).injuries, mode, season, club)
 
 
 def lineup(spark: SparkSession, root: str) -> DataFrame:
+    """The team of the week arranged in lines with numbered slots and labels."""
     return players.lineup(LeagueData(spark, root).team_of_week)
 
 
 def fact_leaders(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
+    """Top ten players of a season for goals, assists and minutes, from the fact."""
     d = LeagueData(spark, root)
     return players.fact_leaders(d.fixtures_fact, season or d.latest_season())
 
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted choices for the dashboard filters: seasons, clubs and gameweeks."""
     d = LeagueData(spark, root)
     return players.filter_options(d.results, d.sheet, d.gameweeks)
 
 
 def club_name_title_case(spark: SparkSession, root: str) -> DataFrame:
+    """Every club spelling with its title-cased form."""
     return players.club_name_title_case(RawTables(spark, root).club_loads)
 
 
 def points_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate season-points thresholds at the declared percentile ranks."""
     raw = RawTables(spark, root)
     return players.points_percentiles(raw.player_loads, staging.stage_percentile_ranks(raw.feed_loads))
 
 
 def player_points_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's points per finished gameweek, rebuilt from snapshots."""
     raw = RawTables(spark, root)
     return players.player_points_by_gameweek(raw.player_loads, raw.gameweek_loads)
 
 
 def player_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every price change of every player between consecutive loads."""
     raw = RawTables(spark, root)
     return players.player_price_changes(raw.player_loads, raw.feed_loads)
 
 
 def player_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Version history of every player with validity intervals."""
     raw = RawTables(spark, root)
     return players.player_change_history(raw.player_loads, raw.feed_loads)
 
 
 def club_membership_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which clubs joined or left each league between editions."""
     return players.club_membership_changes(RawTables(spark, root).club_loads)
 
 
