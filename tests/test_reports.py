@@ -70,3 +70,25 @@ def test_refresh_writes_every_layer(spark, data_dir):
     history = spark.read.parquet(versions[0]["path"])
     assert history.filter(F.col("valid_to").isNull()).count() == \
         spark.read.parquet(summary["team_of_week"]["path"]).count()
+
+
+def test_health_view_agrees_with_the_reports(spark, sf_small):
+    health = {(r["league_id"], r["edition"]): r
+              for r in quality_jobs.data_quality_dashboard(spark, sf_small).collect()}
+    inventory = {(r["league_id"], r["edition"]): r
+                 for r in quality_jobs.load_inventory(spark, sf_small).collect()}
+    assert health.keys() == inventory.keys()
+    orphans, replays = {}, {}
+    for r in quality_jobs.orphan_references(spark, sf_small).collect():
+        orphans[(r["league_id"], r["edition"])] = orphans.get((r["league_id"], r["edition"]), 0) + r["n_rows"]
+    for r in quality_jobs.replayed_batches(spark, sf_small).collect():
+        replays[(r["league_id"], r["edition"])] = replays.get((r["league_id"], r["edition"]), 0) + 1
+    for key, row in health.items():
+        assert row["n_loads"] == inventory[key]["n_loads"]
+        assert row["n_late_loads"] == inventory[key]["n_late"]
+        assert row["orphan_rows"] == orphans.get(key, 0)
+        assert row["replayed_batches"] == replays.get(key, 0)
+        assert row["healthy"] == (row["staging_failures"] + row["mart_failures"]
+                                  + row["orphan_rows"] + row["replayed_batches"] == 0)
+    staging_total = sum(r["failures"] for r in quality_jobs.staging_quality_report(spark, sf_small).collect())
+    assert sum(r["staging_failures"] for r in health.values()) == staging_total
