@@ -6,16 +6,19 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import players, quality
 from touchline.plans import league_jobs, quality_jobs
 
 
-def test_points_percentiles_within_allowed_error(spark, sf_small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_points_percentiles_within_allowed_error(spark, sf_small, odd_dir, which):
+    folder = sf_small if which == "small" else odd_dir
     got = {(r["league_id"], r["edition"], r["p"]): (r["points_at_rank"], r["n_players"])
-           for r in league_jobs.points_percentiles(spark, sf_small).collect()}
-    loads = spark.read.parquet(os.path.join(sf_small, "player_loads")  + ".parquet")
+           for r in league_jobs.points_percentiles(spark, folder).collect()}
+    loads = spark.read.parquet(os.path.join(folder, "player_loads.parquet"))
     latest = players.current_players(loads)  # latest per (id, name); reduce to per id below
     per_id = {}
     for r in loads.select("league_id", "edition", "id", "_load_id", "_list_idx", "total_points").collect():
