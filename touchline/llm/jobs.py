@@ -5,15 +5,27 @@ Each applies one operator to a whole table and returns its full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.llm import line_dedup, simhash_dedup
+from touchline.llm import line_dedup, packing, simhash_dedup, source_mix
+from touchline.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon, toxicity_score
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(id_col: str = "doc_id", folds: int = 4) -> Column:
+    """True for the one in ``folds`` documents that nothing is learned from; false for NULL ids."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 2, F.lit(False))
+
+
+def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """Lexicon learned from the labelled documents that are not held out."""
+    return learn_lexicon(docs, labels.where(~held_out()))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate component."""
     return simhash_dedup.near_duplicates(_table(spark, folder, "documents"))
@@ -22,3 +34,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the lines dropped because an earlier document holds them."""
     return line_dedup.line_report(_table(spark, folder, "documents"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    lexicon = toxicity_lexicon(docs, _table(spark, folder, "labels"))
+    return (docs.select("doc_id", held_out().alias("held_out"), toxicity_score(lexicon).alias("score"))
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
+
+
+def source_mix_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words the mix takes of every document, so that sources reach their target shares."""
+    return source_mix.mix_report(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packing.pack(_table(spark, folder, "documents"))
