@@ -5,10 +5,13 @@ Each applies one operator to a whole table and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import line_dedup, packing, simhash_dedup, source_mix
+from touchline.llm import (line_dedup, nearest_neighbours, packing, personal_data, simhash_dedup, source_mix,
+                           token_counts, vector_dedup)
 from touchline.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon, toxicity_score
 
 
@@ -52,3 +55,24 @@ def source_mix_words(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack(_table(spark, folder, "documents"))
+
+
+def token_totals(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Tokens of every document under a public vocabulary, by default one in ``TOKENIZER_DIR``."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(_table(spark, folder, "documents"), token_counts.read_pieces(model_file))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.span_report(_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings, within their labels."""
+    return vector_dedup.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return nearest_neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec") % 20 == 0)
