@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (line_dedup, nearest_neighbours, packing, personal_data, simhash_dedup, source_mix,
-                           token_counts, vector_dedup)
+from touchline.llm import (language_model, line_dedup, nearest_neighbours, packing, personal_data, simhash_dedup,
+                           source_mix, token_counts, vector_dedup)
 from touchline.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon, toxicity_score
 
 
@@ -76,3 +76,10 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return nearest_neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec") % 20 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model of six sevenths of them."""
+    docs, aside = _table(spark, folder, "documents"), held_out(folds=7)
+    scores = language_model.score(docs, ~aside)
+    return scores.withColumn("held_out", aside)
