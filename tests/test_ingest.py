@@ -10,7 +10,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from touchline.plans import league_jobs, refresh
 from touchline.sources import ingest, landing
+from touchline.sources.tables import read_ingested
 
 UTC = datetime.timezone.utc
 
@@ -145,8 +147,59 @@ def test_step_killed_before_its_manifest_is_rerun_without_duplicates(spark, monk
     except RuntimeError:
         pass
     monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    # A file with an earlier landing time arrives before the step is run again.
+    path, feed, league, at, size, body = landed_rows()[1]
+    early = (path.replace("0000.jsonl", "0009.jsonl"), feed, league, at - datetime.timedelta(days=1), size, body)
+    landed = landed.union(spark.createDataFrame([early], landed.schema))
     report = ingest.ingest_landed_files(spark, landed, target, base_load_id=40)
-    ids = sorted(r["load_id"] for r in report.collect() if r["load_id"] is not None)
-    assert ids == [41, 42]
-    assert spark.read.parquet(f"{target}/club_loads").count() == 4
+    ids = {r["path"][-10:]: r["load_id"] for r in report.collect() if r["load_id"] is not None}
+    assert ids == {"0000.jsonl": 41, "-0001.json": 42, "0009.jsonl": 43}
+    assert spark.read.parquet(f"{target}/feed_loads").count() == 4
+    assert spark.read.parquet(f"{target}/club_loads").count() == 8
     assert spark.read.parquet(f"{target}/fixture_loads").count() == 2
+
+
+def test_unknown_fields_become_columns_of_every_table(spark):
+    doc = {**DOC, "season_motto": "made up"}
+    for array in ("teams", "elements", "element_types", "events"):
+        doc[array] = [{**item, "extra": f"of {array}"} for item in DOC[array]]
+    fixtures = [{**f, "extra": "of fixtures"} for f in FIXTURES]
+    rows = landed_rows()
+    new = [("landing/league=9/edition=2025/bootstrap/20250902T000000Z-0005.jsonl", "bootstrap", 9, rows[0][3], 1,
+            json.dumps(doc) + "\r\n\r\n" + json.dumps(doc) + "\r\n"),
+           ("landing/league=9/edition=2025/fixtures/20250902T000000Z-0006.json", "fixtures", 9, rows[0][3], 1, json.dumps(fixtures))]
+    target = tempfile.mkdtemp(prefix="ingest-fields-")
+    landed = landed_frame(spark)
+    ingest.ingest_landed_files(spark, landed, target)
+    ingest.ingest_landed_files(spark, landed.union(spark.createDataFrame(new, landed.schema)), target)
+    for table, column, value in (("feed_loads", "season_motto", "made up"), ("club_loads", "extra", "of teams"),
+                                 ("player_loads", "extra", "of elements"), ("position_loads", "extra", "of element_types"),
+                                 ("gameweek_loads", "extra", "of events"), ("fixture_loads", "extra", "of fixtures")):
+        got = read_ingested(spark, target, table).select("_load_id", column).distinct().collect()
+        assert {r[1] for r in got if r[0] <= 2} == {None} and {r[1] for r in got if r[0] > 2} == {value}
+    # Blank lines that end in a carriage return are no documents.
+    assert read_ingested(spark, target, "feed_loads").where("_load_id > 2").count() == 2
+    assert read_ingested(spark, target, "other_loads") is None
+
+
+def test_fetch_times_are_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    path = spark.createDataFrame([("x/20240317T191400Z.json",)], "path string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        seconds = path.select(landing.fetched_at("path", F.lit(None)).cast("long")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seconds == datetime.datetime(2024, 3, 17, 19, 14, tzinfo=UTC).timestamp()
+
+
+def test_landed_results_reach_the_standings(spark, sf_small):
+    target = tempfile.mkdtemp(prefix="landed-")
+    before = {tuple(r) for r in league_jobs.standings(spark, sf_small).collect()}
+    after = refresh.land_and_refresh(spark, sf_small, target)
+    rows = {tuple(r) for r in after.collect()}
+    loaded = read_ingested(spark, f"{target}/raw", "fixture_loads")
+    touched = {tuple(r) for r in loaded.select("league_id", "edition").distinct().collect()}
+    touched |= {tuple(r) for r in read_ingested(spark, f"{target}/raw", "feed_loads").select("league_id", "edition").distinct().collect()}
+    assert touched and rows != before
+    assert {r for r in rows if r[:2] not in touched} == {r for r in before if r[:2] not in touched}

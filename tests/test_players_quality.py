@@ -73,3 +73,17 @@ def test_unique_players_drop_repeated_names(spark, sf_small):
         key = (r["league_id"], r["edition"], r["web_name"])
         assert key not in seen
         seen[key] = r["rank"]
+
+
+def test_a_large_season_of_injury_news_is_numbered_without_gaps(spark):
+    from touchline.operators.players import injury_feed
+
+    news = spark.range(0, 200_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 50 END AS league_id", "2024L AS edition", "concat('p', id) AS name",
+        "'Forward' AS pos", "'club' AS club", "sha2(cast(id AS string), 256) AS news",
+        "date_add(DATE'2024-08-01', cast(id % 200 AS int)) AS news_dated", "if(id % 4 = 0, '2023-24', '2024-25') AS season")
+    got = injury_feed(news, mode="season", season="2024-25")
+    per_league = got.groupBy("league_id").agg(F.count("*").alias("n"), F.min("rank").alias("low"), F.max("rank").alias("high"),
+                                              F.countDistinct("rank").alias("ranks")).collect()
+    assert sum(r.n for r in per_league) == 150_000
+    assert all(r.low == 1 and r.high == r.n == r.ranks for r in per_league)

@@ -92,3 +92,11 @@ def test_fact_append_replay_adds_nothing(spark, data_dir):
     again = load_jobs.append_player_fixture_fact(spark, folder, target=target)
     assert again.count() == first
     assert again.columns[-1] == "_load_id"
+
+
+def test_csv_keeps_white_space_and_tells_empty_from_null(spark):
+    rows = [(1, ""), (2, None), (3, "  two before"), (4, "two after  "), (5, 'a "quoted", text\nin two lines'), (6, " ")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    target = tempfile.mkdtemp(prefix="csv-test-") + "/texts"
+    sinks.export_csv(df, target)
+    assert sorted(map(tuple, sinks.read_csv(spark, target, df.schema).collect())) == rows

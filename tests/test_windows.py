@@ -23,6 +23,19 @@ def test_number_rows_spread_matches_window(spark):
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_columns_outside_the_sort_keys_change_nothing(spark):
+    df = spark.range(0, 240_000).select(
+        F.when(F.col("id") % 5 != 0, F.col("id") % 3 % 2).alias("g"), "id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    numbered = number_rows_spread(df, ["g"], [F.col("id").desc()], "r", partitions=9)
+    want = Window.partitionBy("g").orderBy(F.col("id").desc())
+    wrong = numbered.withColumn("w", F.row_number().over(want)).where("r != w OR text != sha2(cast(id AS string), 256)")
+    assert numbered.count() == 240_000 and wrong.count() == 0
+    before = max_before_spread(df, ["g"], "id", "text", "m", partitions=9)
+    earlier = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    assert before.count() == 240_000
+    assert before.withColumn("w", F.max("text").over(earlier)).where("NOT m <=> w").count() == 0
+
+
 def test_max_before_spread_matches_window(spark):
     df = _skewed(spark)
     got = max_before_spread(df, ["g"], "id", "v", "m", partitions=7)

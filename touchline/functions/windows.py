@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import shared_folder
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -44,31 +46,48 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return df.withColumn(col, F.row_number().over(w))
 
 
-def number_rows_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                       col: str, partitions: int | None = None) -> DataFrame:
-    """Number the rows of each key from 1 by ``order``, however large a key is.
+def _ranged(df: DataFrame, sort: Sequence[Column], partitions: int | None) -> DataFrame:
+    """``df`` cut into sorted ranges, with the range's number in ``_part`` and the place in it in ``_seq``.
 
-    A plain window sends every row of a key to one task.  Here the rows are
-    range-partitioned on (keys, order), so one key may span many tasks;
-    each row gets its position inside its partition, and a small table of
-    per-partition counts (partitions x keys rows) supplies how many rows of
-    the same key sit in earlier partitions.  ``order`` should be a total
-    order; rows tied on it are numbered in an arbitrary order.
+    The result is a written table: what reads it later sees the same ranges,
+    whichever columns it needs.  Range partitioning itself samples its input
+    anew for every plan, so two plans can cut at different points.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [*[F.col(k) for k in keys], *_cols(order)]
     ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_seq", F.monotonically_increasing_id()))
-    counts = ranged.groupBy("_part", *keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    path = shared_folder(spark, "ranges")
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
+
+
+def _null_safe(left: str, right: str, keys: Sequence[str]) -> Column:
+    same = F.col(f"{left}._part") == F.col(f"{right}._part")
+    for k in keys:
+        same &= F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return same
+
+
+def number_rows_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                       col: str, partitions: int | None = None) -> DataFrame:
+    """Number the rows of each key from 1 by ``order``, however large a key is.
+
+    A plain window sends every row of a key to one task.  Here the rows are
+    written in ranges of (keys, order), so one key may span many tasks; each
+    row has its position inside its range, and a small table of counts
+    (ranges x keys rows) supplies how many rows of the same key sit in
+    earlier ranges.  ``order`` should be a total order; rows tied on it are
+    numbered in an arbitrary order.
+    """
+    ranged = _ranged(df, [*[F.col(k) for k in keys], *_cols(order)], partitions)
+    counts = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = ranged.join(F.broadcast(offsets.drop("_n")), ["_part", *keys])
-    return joined.withColumn(
-        col, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
-    ).drop("_part", "_seq", "_first", "_before")
+    number = F.col("o._before") + F.col("r._seq") - F.col("o._first") + 1
+    return ranged.alias("r").join(offsets.alias("o"), _null_safe("r", "o", keys)).select(
+        *[F.col(f"r.{c}") for c in df.columns], number.cast("int").alias(col))
 
 
 def max_before_spread(df: DataFrame, keys: Sequence[str], order: str, value: str, col: str,
@@ -76,23 +95,16 @@ def max_before_spread(df: DataFrame, keys: Sequence[str], order: str, value: str
     """The greatest ``value`` among earlier rows (by ``order``) of the same key.
 
     NULL for a key's first row.  Like ``number_rows_spread``, rows are
-    range-partitioned on (keys, order) so one key may span many tasks; each
-    block of a key inside one partition takes its running maximum locally,
-    and a small table of per-block maxima supplies the maximum of the key's
-    rows in earlier partitions.  ``order`` must be unique within a key.
+    written in ranges of (keys, order) so one key may span many tasks; each
+    block of a key inside one range takes its running maximum locally, and a
+    small table of per-block maxima supplies the maximum of the key's rows in
+    earlier ranges.  ``order`` must be unique within a key.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [*[F.col(k) for k in keys], F.col(order)]
-    ranged = (df.repartitionByRange(n, *sort)
-              .withColumn("_part", F.spark_partition_id()))
-    block = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1)
+    ranged = _ranged(df, [*[F.col(k) for k in keys], F.col(order)], partitions)
+    block = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(block))
     blocks = ranged.groupBy("_part", *keys).agg(F.max(value).alias("_block"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_part", *keys, F.max("_block").over(earlier).alias("_before"))
-    joined = local.join(F.broadcast(offsets), ["_part", *keys])
-    return joined.withColumn(
-        col, F.greatest(F.col("_local"), F.col("_before"))
-    ).drop("_part", "_local", "_before")
+    return local.alias("r").join(offsets.alias("o"), _null_safe("r", "o", keys)).select(
+        *[F.col(f"r.{c}") for c in df.columns], F.greatest(F.col("r._local"), F.col("o._before")).alias(col))

@@ -215,13 +215,13 @@ def orphan_references(club_loads: DataFrame, position_loads: DataFrame, player_l
     club_ids = club_loads.select(*load_key, F.col("id").alias("team")).distinct()
     pos_ids = position_loads.select(*load_key, F.col("id").alias("element_type")).distinct()
 
-    player_team = (player_loads.select(*load_key, "team")
-                   .join(club_ids, [*load_key, "team"], "left_anti")
-                   .groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("n_rows"))
+    # Players per load, club and position: few rows to join, from one pass over the largest table.
+    players = player_loads.groupBy(*load_key, "team", "element_type").agg(F.count(F.lit(1)).alias("n"))
+    player_team = (players.join(club_ids, [*load_key, "team"], "left_anti")
+                   .groupBy(*SCOPE).agg(F.sum("n").alias("n_rows"))
                    .withColumn("check", F.lit("player_team")))
-    player_position = (player_loads.select(*load_key, "element_type")
-                       .join(pos_ids, [*load_key, "element_type"], "left_anti")
-                       .groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("n_rows"))
+    player_position = (players.join(pos_ids, [*load_key, "element_type"], "left_anti")
+                       .groupBy(*SCOPE).agg(F.sum("n").alias("n_rows"))
                        .withColumn("check", F.lit("player_position")))
 
     refs = gameweek_loads.select(

@@ -10,7 +10,7 @@
 3. The player-by-fixture fact is appended under the newest fixture load
    (replacing that load's rows if it was stored before, refusing a schema
    change), the team-of-the-week history is advanced to a new version, and
-   both quality reports are written.  Staging failures are flagged in the
+   both quality reports are written.  Failing assertions are flagged in the
    returned summary.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from touchline.operators import gameweeks as gw_marts
 from touchline.operators import history, league, players, quality, staging
+from touchline.plans import load_jobs
 from touchline.session import shared_folder
 from touchline.sources import sinks
 from touchline.sources.tables import RawTables
@@ -39,13 +40,15 @@ def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, root: str, target: str | None = None,
-                  as_of=None) -> DataFrame:
+                  as_of=None, ingested: str | None = None) -> DataFrame:
     """Rebuild all staging tables and marts of ``root`` under ``target``.
 
-    Returns one row per written table: layer, table and path; the staging
-    report's row carries the number of failing assertions in ``flagged``.
+    ``ingested`` names a folder of newer loads to read with those of
+    ``root``.  Returns one row per written table: layer, table and path; the
+    quality reports' rows carry their number of failing assertions in
+    ``flagged``.
     """
-    raw = RawTables(spark, root)
+    raw = RawTables(spark, root, ingested)
     target = target or shared_folder(spark, "marts")
     written: list[tuple[str, str, str]] = []
 
@@ -129,11 +132,24 @@ def refresh_marts(spark: SparkSession, root: str, target: str | None = None,
     put("quality", "staging_quality_report", quality.staging_quality_report(spark, staging_plan))
     put("quality", "mart_quality_report", quality.mart_quality_report(spark, mart_plan, unique))
 
-    flagged = (spark.read.parquet(f"{target}/quality/staging_quality_report")
-               .agg(F.count_if(F.col("failures") > 0).alias("n")).first()["n"])
-    summary = spark.createDataFrame(written, SUMMARY)
-    return summary.withColumn(
-        "flagged", F.when(F.col("table") == "staging_quality_report", F.lit(flagged).cast("bigint")))
+    flagged = F.lit(None).cast("bigint")
+    for report in ("staging_quality_report", "mart_quality_report"):
+        failing = (spark.read.parquet(f"{target}/quality/{report}")
+                   .agg(F.count_if(F.col("failures") > 0).alias("n")).first()["n"])
+        flagged = F.when(F.col("table") == report, F.lit(failing).cast("bigint")).otherwise(flagged)
+    return spark.createDataFrame(written, SUMMARY).withColumn("flagged", flagged)
+
+
+def land_and_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load newly landed files, rebuild every mart from old and new loads, and return the standings.
+
+    New loads go to ``<target>/raw`` and the marts to ``<target>/marts``;
+    running again with the same ``target`` loads only files that are new.
+    """
+    target = target or shared_folder(spark, "landed")
+    load_jobs.ingest_landed_files(spark, root, f"{target}/raw")
+    refresh_marts(spark, root, f"{target}/marts", ingested=f"{target}/raw")
+    return spark.read.parquet(f"{target}/marts/marts/standings")
 
 
 def _history_schema(team: DataFrame) -> T.StructType:

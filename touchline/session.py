@@ -9,6 +9,7 @@ caller-supplied folder where that setting is unset.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -66,11 +67,14 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 
     Jobs that write (ingest, fact append, merges, histories, exports) keep
     their tables beside the checkpoints in the shared folder the cluster
-    names.  Where that setting is unset (local runs), a fresh temporary
-    folder is made once per session and named in the setting.
+    names.  Where that setting is unset, a local run gets a fresh temporary
+    folder, made once per session and named in the setting; on a cluster
+    executors could not reach one, so that is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not re.match(r"local(\[[^,\]]*(,\s*\d+)?\])?$", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="touchline-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))

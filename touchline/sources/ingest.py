@@ -15,14 +15,16 @@
 5. Rejected files are quarantined, and last the outcomes are added to the
    manifest, which is what makes a file count as done.
 
-A step that dies before its manifest write is simply run again: the
-manifest has not moved, so the same files get the same load ids and
-overwrite the same partitions.
+Load ids are written down (``_load_ids``) before any table is.  A step that
+dies before its manifest write is simply run again: its files keep their load
+ids, whatever has landed since, and overwrite the same partitions.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from pyspark.sql import types as T
 from touchline.functions import number_rows_spread
 from touchline.sources import schemas as S
 from touchline.sources.landing import (
+    ENTITY_OF_ARRAY,
     bootstrap_lines,
     fetched_at,
     fixture_items,
@@ -69,7 +72,7 @@ def _write_by_load(df: DataFrame, path: str) -> None:
      .partitionBy("_load_id").parquet(path))
 
 
-def split_bootstrap(lines: DataFrame, extra_player_fields=()) -> dict[str, DataFrame]:
+def split_bootstrap(lines: DataFrame, new_fields: Mapping[str, Sequence[str]] = MappingProxyType({})) -> dict[str, DataFrame]:
     """Root rows and child rows of parsed bootstrap lines.
 
     ``lines`` has path, league_id, edition, landed_at, _load_id, line_no and
@@ -91,26 +94,25 @@ def split_bootstrap(lines: DataFrame, extra_player_fields=()) -> dict[str, DataF
             F.col("doc.total_players").alias("total_players"),
             F.col("doc.element_stats").alias("element_stats"),
             F.col("doc.phases").alias("phases"),
+            *[F.col(f"doc.`{f}`").alias(f) for f in new_fields.get("root", ())],
         )
     }
     for array, (table, fields) in CHILD_ARRAYS.items():
-        names = [n for n, _ in fields]
-        if array == "elements":
-            names += list(extra_player_fields)
+        names = [*[n for n, _ in fields], *new_fields.get(ENTITY_OF_ARRAY[array], ())]
         items = roots.select("_root", "_load_id", "league_id", "edition",
                              F.posexplode(f"doc.{array}").alias("_list_idx", "item"))
         tables[table] = items.select(
             _row_id("_root", F.lit(array), "_list_idx").alias("_row_id"),
-            *[F.col(f"item.{n}").alias(n) for n in names],
+            *[F.col(f"item.`{n}`").alias(n) for n in names],
             F.col("_root").alias("_parent_id"), F.col("_list_idx").cast("int").alias("_list_idx"),
             "_load_id", "league_id", "edition",
         )
     return tables
 
 
-def fixture_rows(items: DataFrame) -> DataFrame:
+def fixture_rows(items: DataFrame, new_fields: Sequence[str] = ()) -> DataFrame:
     """Fixture rows of parsed fixtures arrays, stamped with the file's landing time."""
-    return items.select(*[F.col(f"f.{n}").alias(n) for n, _ in S.FIXTURE_FIELDS],
+    return items.select(*[F.col(f"f.`{n}`").alias(n) for n in [*[n for n, _ in S.FIXTURE_FIELDS], *new_fields]],
                         F.col("landed_at").alias("load_date"), "_load_id", "league_id", "edition")
 
 
@@ -124,6 +126,25 @@ def existing_max_load_id(raw_tables: list[DataFrame]) -> int:
     return best
 
 
+LOAD_ID_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("load_id", T.LongType()),
+                               T.StructField("step", T.LongType())])
+
+
+def _load_ids(spark: SparkSession, files: DataFrame, table: str, base: int) -> DataFrame:
+    """``(path, load_id)`` of all files numbered so far; files not in ``table`` yet are numbered and added.
+
+    New ids lie above ``base`` and all earlier ones, in landing order.
+    """
+    known = read_or_empty(spark, table, LOAD_ID_SCHEMA)
+    row = known.agg(F.max("load_id").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    first = max(base, row["m"] or 0)
+    added = number_rows_spread(files.join(known.select("path"), "path", "left_anti"), [], ["landed_at", "path"], "_n")
+    (added.select("path", (F.col("_n").cast("bigint") + F.lit(first)).alias("load_id"),
+                  F.lit(row["n"]).cast("bigint").alias("step"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("step").parquet(table))
+    return read_or_empty(spark, table, LOAD_ID_SCHEMA).select("path", "load_id")
+
+
 def ingest_landed_files(spark: SparkSession, landed: DataFrame, target: str,
                         base_load_id: int = 0) -> DataFrame:
     """Load new landed files into raw tables under ``target`` and report every file.
@@ -152,10 +173,8 @@ def ingest_landed_files(spark: SparkSession, landed: DataFrame, target: str,
         F.col("inspection.drift").alias("drift"),
     ).checkpoint(eager=True)
 
-    numbered = number_rows_spread(
-        outcome.filter(F.col("status") == "loaded").select("path", "landed_at"),
-        [], ["landed_at", "path"], "_n",
-    ).withColumn("load_id", F.col("_n").cast("bigint") + F.lit(base)).drop("_n")
+    numbered = _load_ids(spark, outcome.filter(F.col("status") == "loaded").select("path", "landed_at"),
+                         f"{target}/_load_ids", base)
     report = outcome.join(numbered.select("path", "load_id"), "path", "left")
     loaded = F.col("status") == "loaded"
     report = report.select(
@@ -169,14 +188,16 @@ def ingest_landed_files(spark: SparkSession, landed: DataFrame, target: str,
     meta = outcome.select("path", "feed", "league_id", "landed_at")
     files = bodies.join(meta, "path")
 
-    new_fields = sorted({r["field"] for r in outcome.select(F.inline("drift"))
-                         .filter((F.col("entity") == "element") & (F.col("kind") == "new_field"))
-                         .select("field").distinct().collect()})
+    new_fields: dict[str, list[str]] = {}
+    for r in (outcome.filter(F.col("status") == "loaded").select(F.inline("drift")).filter(F.col("kind") == "new_field")
+              .select("entity", "field").distinct().orderBy("entity", "field").collect()):
+        new_fields.setdefault(r["entity"], []).append(r["field"])
     boot = bootstrap_lines(files.filter(F.col("feed") == "bootstrap"), new_fields)
     for table, df in split_bootstrap(boot, new_fields).items():
         _write_by_load(df, f"{target}/{table}")
-    _write_by_load(fixture_rows(fixture_items(files.filter(F.col("feed") == "fixtures"))),
-                   f"{target}/fixture_loads")
+    new_of_fixtures = new_fields.get("fixture", ())
+    items = fixture_items(files.filter(F.col("feed") == "fixtures"), new_of_fixtures)
+    _write_by_load(fixture_rows(items, new_of_fixtures), f"{target}/fixture_loads")
 
     rejected = (landed.join(outcome.filter(~loaded).select("path", "reason"), "path")
                 .withColumn("run", F.lit(run).cast("bigint")))

@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -118,7 +120,9 @@ def _drift(objects, known: dict[str, T.DataType], entity: str, counts: dict) ->
             counts[key] = counts.get(key, 0) + 1
 
 
-_PLAYER_KNOWN = dict(S.PLAYER_FIELDS)
+_ROOT_KNOWN = {f.name: f.dataType for f in S.BOOTSTRAP_SCHEMA.fields}
+# What the objects of each array of a bootstrap document are called in the list of unknown fields.
+ENTITY_OF_ARRAY = {"teams": "team", "elements": "element", "element_types": "position", "events": "gameweek"}
 _FIXTURE_KNOWN = dict(S.FIXTURE_FIELDS)
 
 
@@ -144,7 +148,9 @@ def _inspect_bootstrap(body: str) -> dict:
         counts["n_chip_plays"] += sum(
             len(e["chip_plays"]) for e in items("events")
             if isinstance(e, dict) and isinstance(e.get("chip_plays"), list))
-        _drift(items("elements"), _PLAYER_KNOWN, "element", drift)
+        _drift([doc], _ROOT_KNOWN, "root", drift)
+        for array, (_, fields) in S.BOOTSTRAP_ARRAYS.items():
+            _drift(items(array), dict(fields), ENTITY_OF_ARRAY[array], drift)
     return {"valid_json": True, "type_mismatch": mismatch, **counts, "n_fixtures": None,
             "drift": drift}
 
@@ -208,8 +214,7 @@ def fetched_at(path: Column | str, fallback: Column) -> Column:
     """Fetch time from the file name's UTC stamp (``20240317T191400Z``), else ``fallback``."""
     p = F.col(path) if isinstance(path, str) else path
     stamp = F.regexp_extract(p, r"(\d{8}T\d{6}Z)", 1)
-    parsed = F.to_utc_timestamp(F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmss'Z'")),
-                                F.current_timezone())
+    parsed = F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
     return F.when(stamp != "", parsed).otherwise(fallback)
 
 
@@ -225,22 +230,24 @@ def reject_invalid_payloads(landed: DataFrame) -> DataFrame:
 def detect_schema_drift(landed: DataFrame) -> DataFrame:
     """New fields and text-in-number values of player and fixture objects, per file."""
     checked = inspect_payloads(landed).filter(F.col("inspection.valid_json"))
-    return checked.select("path", F.inline("inspection.drift"))
+    return (checked.select("path", F.inline("inspection.drift"))
+            .filter(F.col("entity").isin("element", "fixture")))
 
 
-def bootstrap_lines(files: DataFrame, extra_player_fields=()) -> DataFrame:
+def bootstrap_lines(files: DataFrame, new_fields: Mapping[str, Sequence[str]] = MappingProxyType({})) -> DataFrame:
     """Non-blank lines of bootstrap bodies, numbered from 1, parsed with the known schema.
 
-    ``extra_player_fields`` adds new player fields (read as text) so that they
-    become nullable columns.
+    ``new_fields`` names fields that the schema lacks, by entity ('root',
+    'team', 'element', 'position', 'gameweek'); they are read as text, so that
+    they become nullable columns.
     """
-    schema = S.BOOTSTRAP_SCHEMA
-    if extra_player_fields:
-        player = S.struct(*S.PLAYER_FIELDS, *[(f, T.StringType()) for f in extra_player_fields])
-        schema = T.StructType([
-            T.StructField(f.name, T.ArrayType(player) if f.name == "elements" else f.dataType)
-            for f in S.BOOTSTRAP_SCHEMA.fields])
-    lines = F.filter(F.split("body", "\n"), lambda line: F.trim(line) != "")
+    def extra(entity: str) -> list[tuple[str, T.DataType]]:
+        return [(f, T.StringType()) for f in new_fields.get(entity, ())]
+
+    arrays = {array: T.ArrayType(S.struct(*fields, *extra(ENTITY_OF_ARRAY[array])))
+              for array, (_, fields) in S.BOOTSTRAP_ARRAYS.items()}
+    schema = S.struct(*[(f.name, arrays.get(f.name, f.dataType)) for f in S.BOOTSTRAP_SCHEMA.fields], *extra("root"))
+    lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(r"\S"))
     exploded = files.select(
         "path", "league_id", edition_of("path").alias("edition"), "landed_at",
         *[c for c in ("_load_id",) if c in files.columns],
@@ -263,7 +270,7 @@ def flatten_landed_players(landed: DataFrame) -> DataFrame:
     """Flat, typed player rows from every loadable landed bootstrap document."""
     loadable = inspect_payloads(landed.filter(F.col("feed") == "bootstrap")).filter(
         F.col("status") == "loaded").select("path", "feed", "league_id", "landed_at", "body")
-    docs = bootstrap_lines(loadable, extra_player_fields=("team_join_date",))
+    docs = bootstrap_lines(loadable, new_fields={"element": ("team_join_date",)})
     players = docs.select("path", "line_no", "league_id", "edition",
                           F.posexplode("doc.elements").alias("list_idx", "p"))
     return players.select(
@@ -272,12 +279,13 @@ def flatten_landed_players(landed: DataFrame) -> DataFrame:
     )
 
 
-def fixture_items(files: DataFrame) -> DataFrame:
-    """One row per item of each fixtures body, parsed with the known schema."""
+def fixture_items(files: DataFrame, new_fields: Sequence[str] = ()) -> DataFrame:
+    """One row per item of each fixtures body, parsed with the known schema and ``new_fields`` as text."""
+    item = S.struct(*S.FIXTURE_FIELDS, *[(f, T.StringType()) for f in new_fields])
     parsed = files.select(
         "path", "league_id", edition_of("path").alias("edition"), "landed_at",
         *[c for c in ("_load_id",) if c in files.columns],
-        F.from_json("body", T.ArrayType(S.FIXTURE_SCHEMA), JSON_OPTIONS).alias("items"))
+        F.from_json("body", T.ArrayType(item), JSON_OPTIONS).alias("items"))
     return parsed.select("*", F.posexplode("items").alias("list_idx", "f")).drop("items")
 
 

@@ -68,7 +68,7 @@ def infer_types(df: DataFrame) -> DataFrame:
     for c in text:
         col = F.col(f"`{c}`")
         checks += [F.count(col).alias(f"n_{len(checks)}"),
-                   F.count_if(col.isNotNull() & ~col.rlike(ISO_TIMESTAMP)).alias(f"b_{len(checks)}")]
+                   F.count_if(col.isNotNull() & ~(col.rlike(ISO_TIMESTAMP) & F.try_to_timestamp(col).isNotNull())).alias(f"b_{len(checks)}")]
     row = df.agg(*checks).first()
     to_cast = [c for i, c in enumerate(text) if row[2 * i] > 0 and row[2 * i + 1] == 0]
     return df.withColumns({c: F.to_timestamp(F.col(f"`{c}`")) for c in to_cast}) if to_cast else df

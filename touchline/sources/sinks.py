@@ -83,14 +83,22 @@ def export_csv(df: DataFrame, target: str) -> None:
     written in parallel; a reader takes the whole folder.
     """
     (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("quoteAll", False).option("escape", '"').option("nullValue", "")
-     .option("emptyValue", '""').csv(target))
+     .option("quoteAll", False).option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
+
+
+# Stands for a quoted empty field while reading: the reader itself takes "" for NULL.
+_EMPTY_TEXT = "\x00"
 
 
 def read_csv(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Read an exported CSV folder back with the given types."""
-    return (spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
-            .option("multiLine", True).option("nullValue", "").schema(schema).csv(target))
+    """Read an exported CSV folder back with the given types; texts return exactly, '' and NULL apart."""
+    rows = (spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+            .option("multiLine", True).option("nullValue", "").option("emptyValue", _EMPTY_TEXT)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .schema(schema).csv(target))
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
 def newer_than(source: DataFrame, target: DataFrame | None, column: str = "_load_id") -> DataFrame:

@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "feed_loads",
@@ -50,17 +52,40 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_ingested(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """A raw table that ingest wrote under ``target``, or None if no load has reached it yet.
+
+    Loads can differ in columns; those that a load lacks are NULL for its rows.
+    """
+    path = f"{target.rstrip('/')}/{name}"
+    try:
+        rows = spark.read.option("mergeSchema", True).parquet(path)
+    except AnalysisException as err:
+        # A missing table, or one that was written without any rows.
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return rows.withColumn("_load_id", F.col("_load_id").cast("bigint")) if "_load_id" in rows.columns else None
+
+
 class RawTables:
-    """The raw tables of one folder, read on first use."""
+    """The raw tables of one folder, read on first use.
+
+    ``ingested`` names a folder that ingest has written newer loads to; both
+    are then read as one table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ingested: str | None = None):
         self.spark = spark
         self.root = root
+        self.ingested = ingested
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_TABLES:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_source(self.spark, self.root, name)
+            rows = read_source(self.spark, self.root, name)
+            newer = read_ingested(self.spark, self.ingested, name) if self.ingested else None
+            self._frames[name] = rows if newer is None else rows.unionByName(newer, allowMissingColumns=True)
         return self._frames[name]
