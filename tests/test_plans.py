@@ -53,5 +53,11 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert "first_name" not in player_plan and "news_added" not in player_plan
 
 
+def test_standings_read_the_fixtures_once(spark, folder):
+    scans = [line for line in _plan(league_jobs.standings(spark, folder)).splitlines()
+             if "FileScan" in line and "fixture_loads" in line]
+    assert len(scans) == 1
+
+
 def test_python_only_validates_landed_files(spark, folder):
     assert "ArrowEvalPython" in _plan(load_jobs.reject_invalid_payloads(spark, folder))

@@ -215,54 +215,58 @@ def home_away_table(matches: DataFrame, clubs: DataFrame) -> DataFrame:
 
 
 def counted_results(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame) -> DataFrame:
-    """The results the table counts: only the earliest of a repeated fixture.
+    """All matches, with a ``counted`` flag on the results that the table counts.
 
+    A result is a finished match of a known gameweek between two known clubs.
     Per (scope, gameweek name, home team, away team) the earliest kickoff
     counts; equal kickoffs are settled by home, then away goals ascending.
-    Rows still tied are identical in every column that is counted, so any of
-    them may stand for the others and no distinct is needed first.
     """
-    return keep_first(
-        result_rows(matches, clubs, gameweeks),
-        [*SCOPE, "name", "home_id", "away_id"],
-        [F.col("kickoff_time").asc_nulls_last(), F.col("home_team_goals").asc_nulls_last(),
-         F.col("away_team_goals").asc_nulls_last()],
+    def known(rows: DataFrame, id_col: str, *extra: str) -> DataFrame:
+        return rows.select(*SCOPE, F.col("id").alias(id_col), *extra, F.lit(True).alias(f"_{id_col}"))
+
+    marked = (
+        matches.join(known(gameweeks, "event", "name"), [*SCOPE, "event"], "left")
+        .join(known(clubs, "team_h"), [*SCOPE, "team_h"], "left")
+        .join(known(clubs, "team_a"), [*SCOPE, "team_a"], "left")
     )
+    is_result = F.coalesce(F.col("finished") & F.col("_event") & F.col("_team_h") & F.col("_team_a"), F.lit(False))
+    repeats = Window.partitionBy(*SCOPE, "name", "team_h", "team_a", "_result").orderBy(
+        F.col("kickoff_time").asc_nulls_last(), F.col("team_h_score").asc_nulls_last(),
+        F.col("team_a_score").asc_nulls_last())
+    return (marked.withColumn("_result", is_result)
+            .withColumn("counted", F.col("_result") & (F.row_number().over(repeats) == 1)))
 
 
 def standings(matches: DataFrame, clubs: DataFrame, gameweeks: DataFrame,
               finished_only: bool = False) -> DataFrame:
     """League table per league edition, best first.
 
-    w, d and l count the counted results at both venues; goals come from
+    w, d and l count the counted results at both venues; goals are those of
     ``goal_difference`` and so include unfinished and repeated matches
-    unless ``finished_only``.  Teams named '' are left out.
+    unless ``finished_only``.  Teams named '' are left out.  One aggregate
+    over both sides of every match gives all figures, so the matches are read
+    once; the season window holds a row per club.
     """
-    results = counted_results(matches, clubs, gameweeks)
-    home = F.struct(F.col("home_id").alias("team_id"), F.col("result_f_home").alias("result"))
-    away = F.struct(F.col("away_id").alias("team_id"), F.col("result_f_away").alias("result"))
+    scores = F.col("finished") if finished_only else F.lit(True)
+    result = outcome("scored", "conceded")
     record = (
-        results.select(*SCOPE, F.inline(F.array(home, away)))
+        match_sides(counted_results(matches, clubs, gameweeks), "counted", "finished", "season")
         .groupBy(*SCOPE, "team_id")
-        .agg(F.count_if(F.col("result") == "W").alias("w"),
-             F.count_if(F.col("result") == "D").alias("d"),
-             F.count_if(F.col("result") == "L").alias("l"))
+        .agg(*[F.count_if(F.col("counted") & (result == r)).alias(r.lower()) for r in "WDL"],
+             F.count_if("counted").alias("_results"),
+             _zero_sum(F.when(scores, F.col("scored"))).alias("gf"),
+             _zero_sum(F.when(scores, F.col("conceded"))).alias("gc"),
+             F.max("season").alias("season"))
+        .withColumn("season", F.max("season").over(Window.partitionBy(*SCOPE)))
     )
-    goals = goal_difference(matches, clubs, finished_only).select(
-        *SCOPE, "team_id", F.col("goals_scored").alias("gf"),
-        F.col("goals_conceded").alias("gc"), F.col("goal_difference").alias("gd"))
-    zero = F.lit(0).cast("bigint")
     table = (
-        record.join(_names(clubs, "team_id", "team"), [*SCOPE, "team_id"])
+        record.filter(F.col("_results") > 0)
+        .join(_names(clubs, "team_id", "team"), [*SCOPE, "team_id"])
         .filter(F.col("team") != "")
-        .join(goals, [*SCOPE, "team_id"], "left")
-        .join(scope_season(matches), list(SCOPE), "left")
         .select(
             *SCOPE, "team_id", "team",
             (F.col("w") + F.col("d") + F.col("l")).alias("played"),
-            "w", "d", "l",
-            F.coalesce("gf", zero).alias("gf"), F.coalesce("gc", zero).alias("gc"),
-            F.coalesce("gd", zero).alias("gd"),
+            "w", "d", "l", "gf", "gc", (F.col("gf") - F.col("gc")).alias("gd"),
             (F.col("w") * 3 + F.col("d")).alias("points"),
             "season",
         )

@@ -101,24 +101,39 @@ def _catalogue(plan: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str, Col
             for column, check, _ in assertions]
 
 
+def staging_rules() -> dict[str, list[tuple[str, str, Column]]]:
+    """The staging layer's 16 assertions by table."""
+    return {
+        "stage_settings": [not_null("game_settings__squad_squadsize")],
+        "stage_teams": [not_null("name"), not_null("id")],
+        "stage_positions": [not_null("plural_name")],
+        "stage_players": [not_null("id"), not_null("second_name"), not_null("web_name")],
+        "stage_gameweeks": [not_null("id")],
+        "stage_chip_plays": [not_null("chip_name"), not_null("num_played"), accepted("chip_name", ACCEPTED_CHIPS),
+                             rule("num_played", F.col("num_played") < 0)],
+        "stage_phases": [not_null("id"), not_null("name")],
+        "stage_tiebreak_stats": [not_null("value")],
+        "stage_matches": [accepted("finished", ("true", "false"))],
+    }
+
+
 def staging_assertions(settings: DataFrame, teams: DataFrame, positions: DataFrame,
                        staged_players: DataFrame, gameweeks: DataFrame, chips: DataFrame,
                        phases: DataFrame, tiebreaks: DataFrame, matches: DataFrame):
-    """The staging layer's 16 assertions, grouped by table."""
-    return [
-        ("stage_settings", settings, [not_null("game_settings__squad_squadsize")]),
-        ("stage_teams", teams, [not_null("name"), not_null("id")]),
-        ("stage_positions", positions, [not_null("plural_name")]),
-        ("stage_players", staged_players,
-         [not_null("id"), not_null("second_name"), not_null("web_name")]),
-        ("stage_gameweeks", gameweeks, [not_null("id")]),
-        ("stage_chip_plays", chips,
-         [not_null("chip_name"), not_null("num_played"), accepted("chip_name", ACCEPTED_CHIPS),
-          rule("num_played", F.col("num_played") < 0)]),
-        ("stage_phases", phases, [not_null("id"), not_null("name")]),
-        ("stage_tiebreak_stats", tiebreaks, [not_null("value")]),
-        ("stage_matches", matches, [accepted("finished", ("true", "false"))]),
-    ]
+    """The staging assertions with the tables they apply to."""
+    tables = (settings, teams, positions, staged_players, gameweeks, chips, phases, tiebreaks, matches)
+    return [(name, df, rules) for (name, rules), df in zip(staging_rules().items(), tables)]
+
+
+def broken_assertions(df: DataFrame, assertions: Sequence[tuple[str, str, Column]],
+                      unique: str | None = None) -> int:
+    """How many assertions a written table breaks, the uniqueness of ``unique`` within the scope among them."""
+    broken = 0
+    if assertions:
+        flags = df.agg(*[F.max(F.coalesce(bad, F.lit(False))).alias(f"_a{i}")
+                         for i, (_, _, bad) in enumerate(assertions)]).first()
+        broken = sum(bool(flag) for flag in flags)
+    return broken + (unique is not None and not check_unique(df, [unique]).isEmpty())
 
 
 def scoped_counts(plan) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline import SCOPE
 from touchline.functions import title_case
 
 ALL_CLUBS = "All"
@@ -30,3 +31,17 @@ def filter_view(df: DataFrame, season: str | None = None, club: str = ALL_CLUBS,
 def normalize_clubs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Title-case club names in the given columns, so spellings agree across tables."""
     return df.withColumns({c: title_case(c) for c in columns if c in df.columns})
+
+
+def filter_choices(df: DataFrame, club_cols: Sequence[str]) -> DataFrame:
+    """``n_rows`` that each season and club choice shows, per league edition.
+
+    A row counts once for each different club it names and once for ``"All"``.
+    Rows are counted per combination of clubs first, so only those counts
+    are multiplied.  Rows without a season are never shown.
+    """
+    counts = (df.filter(F.col("season").isNotNull())
+              .groupBy(*SCOPE, "season", *club_cols).agg(F.count(F.lit(1)).alias("n")))
+    choices = F.array_distinct(F.array_compact(F.array(F.lit(ALL_CLUBS), *club_cols)))
+    return (counts.select(*SCOPE, "season", F.explode(choices).alias("club"), "n")
+            .groupBy(*SCOPE, "season", "club").agg(F.sum("n").alias("n_rows")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import gameweeks as gw_marts
-from touchline.operators import league, players, staging
+from touchline.operators import league, outlook, players, staging
 from touchline.session import shared_folder
 from touchline.sources.tables import RawTables
 
@@ -469,3 +469,9 @@ def fixture_difficulty_run(spark: SparkSession, root: str) -> DataFrame:
     """Each club's next five unplayed fixtures with venue and difficulty."""
     d = LeagueData(spark, root)
     return league.fixture_difficulty_run(d.matches, d.clubs)
+
+
+def season_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Each club's expected final points and chances of finishing first or last."""
+    d = LeagueData(spark, root)
+    return outlook.season_outlook(d.matches, d.clubs)
