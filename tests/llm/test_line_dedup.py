@@ -58,7 +58,7 @@ def test_missing_ids_repeated_rows_and_empty_tables(spark):
             (5, "other text\na line of text to drop"), (6, "nothing shared here")]
     got = line_dedup.line_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or -1, r.n_lines, r.n_dropped) for r in got) == [
-        (-1, 1, 0), (5, 1, 1), (5, 1, 1), (5, 2, 1), (6, 1, 0)]
+        (-1, 1, 1), (5, 1, 0), (5, 1, 0), (5, 2, 0), (6, 1, 0)]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.line_report(empty).count() == 0
     assert line_dedup.drop_repeated_lines(empty).count() == 0

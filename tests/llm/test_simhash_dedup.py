@@ -82,7 +82,7 @@ def test_missing_ids_repeated_rows_and_empty_tables(spark):
     rows = [(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (7, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = simhash_dedup.near_duplicates(df).collect()
-    assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (4, -1), (4, -1), (7, 7)]
+    assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, 4), (4, 4), (4, 4), (7, 7)]
     empty = df.where("doc_id = 0")
     assert simhash_dedup.near_duplicates(empty).count() == 0
     assert simhash_dedup.drop_near_duplicates(empty).count() == 0
@@ -94,3 +94,11 @@ def test_components_of_long_chains_and_hubs(spark):
     df = spark.createDataFrame(chain + hub + [(7, 7), (950, 901), (901, 950)], "a long, b long")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {**{i: 100 for i in range(101, 161)}, **{i: 1 for i in range(200, 900)}, 950: 901}
+
+
+def test_a_missing_id_never_names_a_group(spark):
+    rows = [(None, "the same few words again"), (7, "the same few words again"), (9, "the same few words again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in simhash_dedup.near_duplicates(docs).collect()}
+    assert found == {None: 7, 7: 7, 9: 7}
+    assert [r["doc_id"] for r in simhash_dedup.drop_near_duplicates(docs).collect()] == [7]

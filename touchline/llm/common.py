@@ -15,8 +15,8 @@ SPACE = b" \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Stands for a NULL id inside the operators, so that ids stay comparable
-# and sortable; it sorts before every real id.
-NO_ID = -(2**63)
+# and sortable; it sorts after every real id, so it never stands for a group that has one.
+NO_ID = 2**63 - 1
 
 
 def id_key(column: str) -> Column:

@@ -120,7 +120,7 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     have no row.
 
     ``doc`` is the id (``NO_ID`` for NULL: such rows count as one document,
-    before all others) and ``version`` the hash of the text, so rows that
+    after all others) and ``version`` the hash of the text, so rows that
     repeat an id with another text get their own bitmap.  NULL and empty
     texts have one empty line, which stays.
     """

@@ -115,7 +115,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id reachable over links between
     fingerprints at most ``max_bits`` apart, the document itself included.
     NULL and empty texts have fingerprint 0 and link like any other.  Rows
-    without an id count as one document before all others, and rows that
+    without an id count as one document after all others, and rows that
     repeat an id with another text are judged by their own text.
     """
     prints = save(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
