@@ -50,9 +50,33 @@ def test_links_and_components(spark, rows):
     whole = {r.vec_id: r for r in vector_dedup.near_duplicates(df).collect()}
     assert [whole[i].n_links for i in ids] == close.sum(axis=1).tolist()
     assert [whole[i].component_id for i in ids] == component.tolist()
+    # Leaves cut into blocks give the same.
+    blocks = {r.vec_id: r for r in vector_dedup.near_duplicates(df, block_rows=120).collect()}
+    assert blocks == whole
     assert vector_dedup.near_duplicates(df.where("vec_id < 0")).count() == 0
 
 
+def test_leaves_shrink_beyond_the_sample():
+    rng = np.random.default_rng(5)
+    points = rng.standard_normal((20000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    near = points + rng.standard_normal(points.shape) * 0.02
+    shared = np.zeros(len(points), bool)
+    for first_leaf in (0, 1 << 9, 1 << 10):
+        tree = vector_dedup.Tree(points[:300], 9, 0.05, rng, first_leaf)
+        homes = [set() for _ in points]
+        leaves = tree.leaves(points)
+        for leaf, rows in leaves:
+            assert first_leaf <= leaf < tree.next_leaf
+            for row in rows:
+                homes[row].add(leaf)
+        assert all(homes) and len({leaf for leaf, _ in leaves}) == len(leaves)
+        assert max(len(rows) for _, rows in leaves) < len(points) / 30
+        for leaf, rows in tree.leaves(near):
+            shared[[row for row in rows if leaf in homes[row]]] = True
+    assert shared.mean() > 0.9
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     for dimensions, bits in ((2, 4), (3, 3), (4, 2)):
         cells = np.array(list(itertools.product(range(2**bits), repeat=dimensions)))

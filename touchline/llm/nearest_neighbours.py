@@ -27,8 +27,9 @@ DIMENSIONS = 6
 BITS = 8
 # Vectors met at once on a curve; each run also meets the run before it.
 RUN_ROWS = 1024
-QUERY_BLOCK = 4096
-ROW_BLOCK = 16384
+# Every vector is sent once per block of queries, and every query once per block of vectors.
+QUERY_BLOCK = 32768
+ROW_BLOCK = 32768
 _SEED = 31
 # Similarities held at once.
 _BLOCK_CELLS = 2_000_000

@@ -89,8 +89,14 @@ class Lexicon:
             start, end = last + 1 - size, last + 1
             if (start == 0 or not folded[start - 1].isalpha()) and (end == len(folded) or not folded[end].isalpha()):
                 found.append((start, end, weight))
-        phrases = [(start, end) for start, end, weight in found if not weight]
-        return [h for h in found if h[2] and not any(a <= h[0] and h[1] <= b for a, b in phrases)]
+        words, harmless_until = [], 0
+        # By start, phrases first: a word is harmless if a phrase that began before it ends after it.
+        for start, end, weight in sorted(found, key=lambda h: (h[0], h[2] > 0)):
+            if not weight:
+                harmless_until = max(harmless_until, end)
+            elif end > harmless_until:
+                words.append((start, end, weight))
+        return words
 
     def evidence(self, text: str | None) -> tuple[float, float]:
         """Total weight of the words found, and weight per thousand words, both on a log scale."""

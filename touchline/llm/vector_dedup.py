@@ -7,11 +7,15 @@ compared exactly within leaves; verified links are joined into components.
 
 A leaf passes on link counts and one link per vector towards its group, never
 its pairs.  A pair that shares several leaves is counted in the first one.
+Close vectors stay together however often space is split, so a large group of
+near copies makes a large leaf.  Such a leaf is cut into blocks, and every two
+blocks meet in a task of their own.
 """
 
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +33,36 @@ LEAF_ROWS = 1000
 SPILL = 0.1
 # The splits are fitted on at most this many vectors, chosen by hashed id; all vectors pass through them.
 SAMPLE_ROWS = 20_000
+# A part of space is halved at its own sampled vectors down to this many.
+FEWEST_SAMPLED = 32
+# A task compares at most two blocks of about this many vectors.
+BLOCK_ROWS = 8192
 _SEED = 29
 # Similarities held at once while a leaf is compared.
 _BLOCK_CELLS = 1_000_000
 
 
 class Tree:
-    """Random projections with the band that belongs to both sides; leaves are numbered from ``first_leaf``."""
+    """Random projections with the band that belongs to both sides; leaves are numbered from ``first_leaf``.
+
+    Parts with few sampled vectors go on splitting by one direction per level,
+    which all parts share, at the mean of their sampled vectors.  So the depth,
+    and with it the size of leaves, doesn't depend on the size of the sample.
+    """
 
     def __init__(self, sample: np.ndarray, depth: int, spill: float, rng: np.random.Generator, first_leaf: int):
         self.nodes: list = []
         self.next_leaf = first_leaf
+        self._shared = rng.standard_normal((sample.shape[1], depth))
+        self._band = NormalDist().inv_cdf(0.5 + spill)
         self._grow(sample, depth, spill, rng)
 
     def _grow(self, sample, depth, spill, rng) -> int:
         at = len(self.nodes)
-        if depth <= 0 or len(sample) < 16:
-            self.nodes.append(self.next_leaf)
-            self.next_leaf += 1
+        if depth <= 0 or len(sample) < FEWEST_SAMPLED:
+            along = sample @ self._shared[:, :depth]
+            self.nodes.append((self.next_leaf, along.mean(axis=0), self._band * along.std(axis=0)))
+            self.next_leaf += 1 << depth
             return at
         direction = rng.standard_normal(sample.shape[1])
         along = sample @ direction
@@ -64,15 +80,24 @@ class Tree:
             at, rows = waiting.pop()
             if not len(rows):
                 continue
-            node = self.nodes[at]
-            if isinstance(node, int):
-                found.append((node, rows))
+            if len(self.nodes[at]) == 3:
+                found += self._split_by_level(points, rows, *self.nodes[at])
                 continue
-            direction, low, high, left, right = node
+            direction, low, high, left, right = self.nodes[at]
             along = points[rows] @ direction
             waiting += [(left, rows[along <= high]), (right, rows[along >= low])]
         return found
 
+    def _split_by_level(self, points, rows, first_leaf, middles, bands) -> list[tuple[int, np.ndarray]]:
+        parts = [(first_leaf, rows)]
+        for level, (middle, band) in enumerate(zip(middles, bands)):
+            halves = []
+            for leaf, rows in parts:
+                along = points[rows] @ self._shared[:, level] - middle
+                halves += [(leaf, rows[along <= band]), (leaf + (1 << len(middles) - 1 - level), rows[along >= -band])]
+            parts = [half for half in halves if len(half[1])]
+        return parts
+
 
 def _unit(points: np.ndarray) -> np.ndarray:
     # Scaling by the largest component first keeps squares of extreme values finite.
@@ -81,10 +106,11 @@ def _unit(points: np.ndarray) -> np.ndarray:
 
 
 def compare_leaf(leaf: int, ids: np.ndarray, points: np.ndarray, copies: np.ndarray, homes: list[list[int]],
-                 min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+                 blocks: np.ndarray | None, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector that no earlier leaf counts, and the smallest id of its group in this leaf.
 
     ``homes`` lists all leaves of each vector, and ``copies`` how many vectors it stands for.
+    Where ``blocks`` names each vector's block, only vectors of different blocks are compared.
     """
     n = len(ids)
     table = np.full((n, max(map(len, homes))), -1)
@@ -96,6 +122,8 @@ def compare_leaf(leaf: int, ids: np.ndarray, points: np.ndarray, copies: np.ndar
     for start in range(0, n, step):
         close = points[start:start + step] @ points.T >= min_cosine
         close[np.arange(len(close)), np.arange(start, start + len(close))] = False
+        if blocks is not None:
+            close &= blocks[start:start + step, None] != blocks[None, :]
         for i in np.flatnonzero(close.any(axis=1)):
             others, own = np.flatnonzero(close[i]), earlier[start + i]
             own = own[own >= 0]
@@ -109,7 +137,7 @@ def compare_leaf(leaf: int, ids: np.ndarray, points: np.ndarray, copies: np.ndar
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str | None = "label", min_cosine: float = MIN_COSINE, trees: int = TREES,
-                    leaf_rows: int = LEAF_ROWS) -> DataFrame:
+                    leaf_rows: int = LEAF_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per id: ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link when their labels are equal and not NULL (all vectors, where
@@ -147,21 +175,34 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                     for number, rows_there in tree.leaves(points):
                         for row in rows_there.tolist():
                             homes[row].append(number)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(homes, pa.list_(pa.int32()))],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(homes, pa.list_(pa.int64()))],
                                              names=[*batch.schema.names, "homes"])
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by("first_vec")
         ids = table["first_vec"].to_numpy()
-        links, group = compare_leaf(key[0].as_py(), ids, _unit(matrix(table["vector"])), table["copies"].to_numpy(),
-                                    table["homes"].to_pylist(), min_cosine)
+        leaf, _, low, high = (k.as_py() for k in key)
+        links, group = compare_leaf(leaf, ids, _unit(matrix(table["vector"])), table["copies"].to_numpy(),
+                                    table["homes"].to_pylist(), table["block"].to_numpy() if low != high else None,
+                                    min_cosine)
         found = (links > 0) | (group != ids)
         return pa.table({"first_vec": ids[found], "links": links[found], "group_vec": group[found]})
 
-    compared = save(
+    placed = save(
         distinct.select("first_vec", "copies", "label", "vector")
-        .mapInArrow(place, "first_vec long, copies long, label string, vector array<float>, homes array<int>")
-        .select("*", F.explode("homes").alias("leaf")).groupBy("leaf", "label")
+        .mapInArrow(place, "first_vec long, copies long, label string, vector array<float>, homes array<long>"),
+        "placed-vectors")
+    in_leaves = placed.select("*", F.explode("homes").alias("leaf"))
+    large = save(in_leaves.groupBy("leaf", "label").count().where(F.col("count") > block_rows)
+                 .select("leaf", "label", F.ceil(F.col("count") / block_rows).alias("blocks")), "large-leaves")
+    last = F.coalesce("blocks", F.lit(1)) - 1
+    meetings = (in_leaves.join(large, ["leaf", "label"], "left")
+                .withColumn("block", F.pmod(F.xxhash64("first_vec"), last + 1))
+                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+                .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    compared = save(
+        meetings.select("leaf", "label", "low", "high", "block", "first_vec", "copies", "vector", "homes")
+        .groupBy("leaf", "label", "low", "high")
         .applyInArrow(compare, "first_vec long, links long, group_vec long"), "leaf-links")
     links = compared.groupBy("first_vec").agg(F.sum("links").alias("links"))
     components = connected_components(compared.select("first_vec", "group_vec"))
