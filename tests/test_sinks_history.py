@@ -13,6 +13,14 @@ from touchline.operators import history
 from touchline.sources import sinks
 
 
+MERGED = "league_id bigint, id bigint, v string, _load_id bigint, _list_idx int"
+
+
+def _merge_rules():
+    """Keys, order and parts of the merged tables."""
+    return ["league_id", "id"], [F.col("_load_id").desc(), F.col("_list_idx").desc()], ["league_id"]
+
+
 def test_append_checked_replaces_a_replayed_load_and_refuses_schema_change(spark):
     target = tempfile.mkdtemp(prefix="fact-test-") + "/fact"
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "x bigint, y string")
@@ -36,15 +44,43 @@ def test_newer_than(spark):
 
 def test_merge_is_idempotent_and_ignores_older_loads(spark):
     root = tempfile.mkdtemp(prefix="merge-test-") + "/players"
-    keys, order = ["id"], [F.col("_load_id").desc(), F.col("_list_idx").desc()]
-    new = spark.createDataFrame([(1, "new", 5, 0), (2, "only", 5, 1)], "id bigint, v string, _load_id bigint, _list_idx int")
-    old = spark.createDataFrame([(1, "old", 3, 0), (3, "late", 2, 0)], "id bigint, v string, _load_id bigint, _list_idx int")
-    sinks.merge_into(spark, new, root, keys, order)
-    sinks.merge_into(spark, new, root, keys, order)
-    out = sinks.merge_into(spark, old, root, keys, order)
+    new = spark.createDataFrame([(1, 1, "new", 5, 0), (1, 2, "only", 5, 1)], MERGED)
+    old = spark.createDataFrame([(1, 1, "old", 3, 0), (1, 3, "late", 2, 0)], MERGED)
+    sinks.merge_into(spark, new, root, *_merge_rules())
+    sinks.merge_into(spark, new, root, *_merge_rules())
+    out = sinks.merge_into(spark, old, root, *_merge_rules())
+    assert out.schema.names == new.schema.names
     assert sorted((r["id"], r["v"]) for r in out.collect()) == [(1, "new"), (2, "only"), (3, "late")]
 
 
+def test_merge_rewrites_only_the_parts_it_touches(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "WHOLE_EVERY", 4)
+    root = tempfile.mkdtemp(prefix="merge-test-") + "/players"
+    want, parts = {}, []
+    for load in range(1, 11):
+        rows = [(load % 3, i, f"load {load}", load, 0) for i in range(load % 4, 6)]
+        out = sinks.merge_into(spark, spark.createDataFrame(rows, MERGED), root, *_merge_rules())
+        want |= {(league, i): v for league, i, v, _, _ in rows}
+        assert {(r["league_id"], r["id"]): r["v"] for r in out.collect()} == want
+        assert out.count() == len(want)
+        parts.append(len([n for n in os.listdir(sinks.latest_version(spark, root)) if n.startswith("league_id=")]))
+    assert parts == [1, 1, 1, 3, 1, 1, 1, 3, 1, 1]
+
+
+def test_only_unseen_loads_are_merged(spark):
+    root = tempfile.mkdtemp(prefix="merge-test-") + "/players"
+    rows = [(league, i, f"load {load}", load, 0) for league in (1, 2) for load in (2, 4, 6) for i in range(load)]
+    source = spark.createDataFrame(rows, MERGED)
+    sinks.merge_new_loads(spark, source.where("_load_id != 4"), root, *_merge_rules())
+    first = sinks.latest_version(spark, root)
+    again = sinks.merge_new_loads(spark, source.where("_load_id != 4"), root, *_merge_rules())
+    assert sinks.latest_version(spark, root) == first and again.count() == 12
+    late = rows + [(2, 9, "late", 1, 0)]
+    out = sinks.merge_new_loads(spark, spark.createDataFrame(late, MERGED), root, *_merge_rules())
+    assert sorted((r["league_id"], r["id"], r["v"]) for r in out.collect()) == sorted(
+        [(league, i, "load 6") for league in (1, 2) for i in range(6)] + [(2, 9, "late")])
+
+
 def _team(spark, rows):
     return spark.createDataFrame(
         rows, "league_id bigint, edition bigint, pos string, player_name string, club string, "

@@ -83,13 +83,14 @@ def upsert_current_players(spark: SparkSession, root: str, target: str | None =
     """Merge the player loads into a current-state table keyed by (scope, player id).
 
     A stored row is replaced only by a newer load (then a later list
-    position); replaying the same loads leaves the table as it was.
+    position).  A run reads only loads that ``target`` hasn't merged yet and
+    rewrites only the league editions they belong to.
     """
     target = target or shared_folder(spark, "current_players")
     batch = RawTables(spark, root).player_loads.select(*SCOPE, *PLAYER_COLUMNS)
     keys = ("league_id", "edition", "id")
     order = [F.col("_load_id").desc(), F.col("_list_idx").desc(), F.col("_row_id").desc()]
-    return sinks.merge_into(spark, batch, target, keys, order)
+    return sinks.merge_new_loads(spark, batch, target, keys, order, SCOPE)
 
 
 def team_of_week_history(spark: SparkSession, root: str, previous: DataFrame | None = None,

@@ -126,45 +126,92 @@ def upsert_latest(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
     return keep_first(stored.unionByName(batch, allowMissingColumns=False), list(keys), list(order))
 
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = "table_version"
+# Every so many versions of a merged table, one holds all its rows again.
+WHOLE_EVERY = 50
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest ``<root>/v=N`` folder, or None."""
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the completely written versions under ``root``, in order."""
     if not _exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+        return []
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = path_of(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
+    found = []
     for status in fs.listStatus(path):
-        match = _VERSION.match(status.getPath().getName())
-        if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(match.group(1)))
-    return f"{root}/v={max(versions)}" if versions else None
+        match = re.fullmatch(rf"{_VERSION}=(\d+)", status.getPath().getName())
+        if match and fs.exists(path_of(status.getPath(), "_SUCCESS")):
+            found.append(int(match[1]))
+    return sorted(found)
+
+
+def _version_path(root: str, number: int) -> str:
+    return f"{root}/{_VERSION}={number}"
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest version under ``root``, or None."""
+    versions = _versions(spark, root)
+    return _version_path(root, versions[-1]) if versions else None
 
 
 def next_version(spark: SparkSession, root: str) -> str:
-    current = latest_version(spark, root)
-    n = int(current.rsplit("=", 1)[1]) + 1 if current else 1
-    return f"{root}/v={n}"
+    return _version_path(root, max(_versions(spark, root), default=0) + 1)
+
+
+def read_merged(spark: SparkSession, root: str, schema: T.StructType, part_by: Sequence[str]) -> DataFrame:
+    """The merged table at ``root`` (see ``merge_into``); empty if nothing is there yet."""
+    versions = _versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    last_whole = versions[-1] // WHOLE_EVERY * WHOLE_EVERY
+    rows = (spark.read.schema(T.StructType([*schema.fields, T.StructField(_VERSION, T.LongType())]))
+            .option("basePath", root).parquet(*[_version_path(root, n) for n in versions if n >= last_whole]))
+    newest = rows.groupBy(*part_by).agg(F.max(_VERSION).alias(_VERSION))
+    return rows.join(newest, [*part_by, _VERSION], "left_semi").select(*schema.names)
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, root: str, keys: Sequence[str],
-               order: Sequence[Column]) -> DataFrame:
-    """Merge ``batch`` into the versioned table at ``root`` and return the new version.
+               order: Sequence[Column], part_by: Sequence[str]) -> DataFrame:
+    """Merge ``batch`` into the versioned table at ``root`` and return the table.
+
+    The table is kept in parts, one per value of ``part_by`` (columns of
+    ``keys`` that are never NULL).  A new version holds only the parts that
+    ``batch`` touches, merged; the other parts stay where they are.  Nothing
+    that was read is overwritten, and only a complete write counts as a
+    version, so a failed run leaves the table as it was and the next attempt
+    replaces its unfinished folder.
+    """
+    number = max(_versions(spark, root), default=0) + 1
+    stored = read_merged(spark, root, batch.schema, part_by)
+    if number % WHOLE_EVERY:
+        stored = stored.join(batch.select(*part_by).distinct(), [*part_by], "left_semi").select(*batch.columns)
+    merged = upsert_latest(stored, batch, keys, order)
+    merged.hint("rebalance", *part_by).write.mode("overwrite").partitionBy(*part_by).parquet(_version_path(root, number))
+    return read_merged(spark, root, batch.schema, part_by)
+
+
+def merge_new_loads(spark: SparkSession, source: DataFrame, root: str, keys: Sequence[str],
+                    order: Sequence[Column], part_by: Sequence[str], load: str = "_load_id") -> DataFrame:
+    """Merge the loads of ``source`` that the table at ``root`` hasn't seen, late ones included.
 
-    The merged rows are written to ``<root>/v=N+1``; the version that was
-    read stays untouched, and only a complete write (``_SUCCESS``) counts as
-    a version, so a failed run leaves the table as it was (its unfinished
-    folder is replaced by the next attempt).
+    Each version notes the loads merged so far, a row per load, beside its
+    rows.  A load counts as merged as a whole; copies of it change nothing.
     """
-    current = latest_version(spark, root)
-    stored = spark.read.parquet(current) if current else spark.createDataFrame([], batch.schema)
-    merged = upsert_latest(stored.select(*batch.columns), batch, keys, order)
-    out = next_version(spark, root)
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    versions = _versions(spark, root)
+    new = loads = source.select(*part_by, load).distinct()
+    if versions:
+        seen = spark.read.schema(loads.schema).parquet(f"{root}/_loads/{versions[-1]}")
+        new = loads.join(seen, [*part_by, load], "left_anti")
+        loads = seen.unionByName(new)
+    first, last = new.agg(F.min(load), F.max(load)).first()
+    if first is None:
+        return read_merged(spark, root, source.schema, part_by)
+    loads.write.mode("overwrite").parquet(f"{root}/_loads/{max(versions, default=0) + 1}")
+    # The bounds reach the scan; older and newer loads' files are skipped.
+    batch = source.where(F.col(load).between(first, last)).join(new, [*part_by, load], "left_semi")
+    return merge_into(spark, batch.select(*source.columns), root, keys, order, part_by)
 
 
 def local_path(path: str) -> str:

@@ -1,15 +1,14 @@
 """Live fixture state and live standings from the fixtures feed read as a stream.
 
 Fixture batches arrive in any order, late (with a smaller ``_load_id`` than
-rows already applied) and sometimes twice.  The latest row of every fixture
-is kept by a streaming aggregation, ``max`` of a struct led by
-``_load_id``, whose per-fixture buffer lives in Spark's checkpointed state
-store.  So a late or replayed batch cannot move a fixture back, and a restart
-resumes from the checkpoint without double counting.
-
-Each micro-batch's changed fixtures are merged into a versioned state table
-(newest load wins), which is the upserted table the dashboards read and
-from which the standings are recomputed.
+rows already applied) and sometimes twice.  Each micro-batch is reduced to the
+latest row of every fixture and merged into a versioned state table, where
+the newest load wins.  So a late or replayed batch cannot move a fixture back,
+and a restart from the checkpoint counts nothing twice.  A merge rewrites only
+the league editions that the batch touches.
+
+The state table is what the dashboards read and what the standings are
+recomputed from.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ _FIXTURE_VALUES = [f.name for f in FIXTURE_LOADS.fields if f.name not in ("code"
 
 
 def latest_per_fixture(fixture_rows: DataFrame) -> DataFrame:
-    """Newest row per fixture as an aggregation (streaming or batch)."""
+    """Newest row per fixture."""
     ordered = ["_load_id", *[c for c in _FIXTURE_VALUES if c != "_load_id"]]
     latest = fixture_rows.groupBy(*STATE_KEY).agg(F.max(F.struct(*ordered)).alias("s"))
     return latest.select(*STATE_KEY, *[F.col(f"s.{c}").alias(c) for c in _FIXTURE_VALUES])
@@ -40,7 +39,7 @@ def _merge_batch(spark: SparkSession, target: str):
     order = [F.col("_load_id").desc()]
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        sinks.merge_into(spark, batch, target, STATE_KEY, order)
+        sinks.merge_into(spark, latest_per_fixture(batch), target, STATE_KEY, order, SCOPE)
 
     return merge
 
@@ -54,20 +53,16 @@ def start_fixture_state(spark: SparkSession, source: str, target: str, checkpoin
     """
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
-    return (latest_per_fixture(rows).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
+    return (rows.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(_merge_batch(spark, target))
             .trigger(availableNow=True).start())
 
 
 def fixture_state(spark: SparkSession, target: str) -> DataFrame:
     """The current upserted fixture state: one row per fixture."""
-    current = sinks.latest_version(spark, target)
-    if current is None:
-        fields = {f.name: f for f in FIXTURE_LOADS.fields}
-        return spark.createDataFrame([], T.StructType(
-            [fields[c] for c in (*STATE_KEY, *_FIXTURE_VALUES)]))
-    return spark.read.parquet(current)
+    fields = {f.name: f for f in FIXTURE_LOADS.fields}
+    schema = T.StructType([fields[c] for c in (*STATE_KEY, *_FIXTURE_VALUES)])
+    return sinks.read_merged(spark, target, schema, SCOPE)
 
 
 def match_state(spark: SparkSession, target: str) -> DataFrame:
