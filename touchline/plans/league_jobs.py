@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import gameweeks as gw_marts
-from touchline.operators import league, outlook, players, staging
+from touchline.operators import forecast, league, outlook, players, staging
 from touchline.session import shared_folder
 from touchline.sources.tables import RawTables
 
@@ -475,3 +475,10 @@ def season_outlook(spark: SparkSession, root: str) -> DataFrame:
     """Each club's expected final points and chances of finishing first or last."""
     d = LeagueData(spark, root)
     return outlook.season_outlook(d.matches, d.clubs)
+
+
+def points_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The newest edition's points per player and gameweek, with a forecast learned from earlier editions."""
+    d = LeagueData(spark, root)
+    by_gameweek = players.player_points_by_gameweek(d.raw.player_loads, d.raw.gameweek_loads)
+    return forecast.points_forecast(by_gameweek, d.raw.player_loads, d.raw.feed_loads, d.gameweeks)
