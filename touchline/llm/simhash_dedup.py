@@ -4,8 +4,8 @@ A fingerprint's embedding holds the number of set bits of each two-bit
 segment.  Two fingerprints differ in at least as many bits as their
 embeddings do in Manhattan distance, so close fingerprints are close points
 on a grid of bit counts.  To find all points within distance d, the segments
-are cut into d + 2 groups: a distance of d leaves at least two groups equal
-in every count, so both points share the grid cell that those two groups
+are cut into d + 4 groups: a distance of d leaves at least four groups equal
+in every count, so both points share the grid cell that those four groups
 span.  Points of a cell are compared by Manhattan distance first and then by
 the exact number of differing bits.
 """
@@ -25,6 +25,8 @@ from touchline.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
+# Groups of segments that span a cell.  One more makes cells much emptier, but puts each point in more of them.
+CELL_GROUPS = 4
 
 _SEED = 42
 _LOW_BITS = 0x5555555555555555
@@ -83,11 +85,11 @@ def _bit_counts(bits):
 
 
 def _cells(max_bits: int) -> list[int]:
-    """Masks of the grid's cells: every pair of segment groups, as signed longs."""
-    groups = max_bits + 2
+    """Masks of the grid's cells: every choice of ``CELL_GROUPS`` segment groups, as signed longs."""
+    groups = max_bits + CELL_GROUPS
     edges = [round(i * 32 / groups) * 2 for i in range(groups + 1)]
     spans = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(edges, edges[1:])]
-    masks = [a | b for a, b in combinations(spans, 2)]
+    masks = [sum(chosen) for chosen in combinations(spans, CELL_GROUPS)]
     return [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
 
 
