@@ -56,6 +56,19 @@ def test_links_and_components(spark, rows):
     assert vector_dedup.near_duplicates(df.where("vec_id < 0")).count() == 0
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(8)
+    points = rng.standard_normal((3000, 32))
+    points[:1000] = points[0] + rng.standard_normal((1000, 32)) * 0.15
+    df = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points.astype(np.float32))], COLUMNS)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert close[:1000].mean() > 900
+    got = {r.vec_id: r for r in vector_dedup.near_duplicates(df, leaf_rows=100).collect()}
+    assert sum(r.n_links for r in got.values()) >= 0.995 * close.sum()
+    assert {got[i].component_id for i in range(1000)} == {0}
+
+
 def test_leaves_shrink_beyond_the_sample():
     rng = np.random.default_rng(5)
     points = rng.standard_normal((20000, 16))

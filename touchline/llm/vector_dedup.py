@@ -1,15 +1,17 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
 Each tree splits space again and again at the median of a random projection.
-Vectors close to a split go to both sides, so near neighbours seldom part, and
-several trees make it unlikely that a close pair shares no leaf.  Vectors are
-compared exactly within leaves; verified links are joined into components.
+Vectors close to a split go to both sides.  That band is at least as wide as
+the usual projected distance of two vectors that just link, so near neighbours
+seldom part, and several trees make it unlikely that a close pair shares no
+leaf.  Vectors are compared exactly within leaves; verified links are joined
+into components.
 
 A leaf passes on link counts and one link per vector towards its group, never
 its pairs.  A pair that shares several leaves is counted in the first one.
-Close vectors stay together however often space is split, so a large group of
-near copies makes a large leaf.  Such a leaf is cut into blocks, and every two
-blocks meet in a task of their own.
+Where the band would hold much of a part, the part isn't split, so a large group
+of near copies makes a large leaf.  Such a leaf is cut into blocks, and every
+two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ TREES = 8
 LEAF_ROWS = 1000
 # Part of the vectors on either side of a split that goes to both sides.
 SPILL = 0.1
+# No split where more than this part would go to both sides: its halves would take as long to compare as the whole.
+FULLEST_BAND = 0.4
 # The splits are fitted on at most this many vectors, chosen by hashed id; all vectors pass through them.
 SAMPLE_ROWS = 20_000
 # A part of space is halved at its own sampled vectors down to this many.
@@ -45,28 +49,42 @@ _BLOCK_CELLS = 1_000_000
 class Tree:
     """Random projections with the band that belongs to both sides; leaves are numbered from ``first_leaf``.
 
+    The band holds ``spill`` of the vectors on either side of a split, and
+    reaches at least ``reach`` to either side.  Directions in which it would
+    hold more than ``FULLEST_BAND`` of a part don't split that part.
+
     Parts with few sampled vectors go on splitting by one direction per level,
     which all parts share, at the mean of their sampled vectors.  So the depth,
     and with it the size of leaves, doesn't depend on the size of the sample.
     """
 
-    def __init__(self, sample: np.ndarray, depth: int, spill: float, rng: np.random.Generator, first_leaf: int):
+    def __init__(self, sample: np.ndarray, depth: int, spill: float, rng: np.random.Generator, first_leaf: int,
+                 reach: float = 0.0):
         self.nodes: list = []
         self.next_leaf = first_leaf
         self._shared = rng.standard_normal((sample.shape[1], depth))
         self._band = NormalDist().inv_cdf(0.5 + spill)
+        self._reach = reach
         self._grow(sample, depth, spill, rng)
 
     def _grow(self, sample, depth, spill, rng) -> int:
         at = len(self.nodes)
-        if depth <= 0 or len(sample) < FEWEST_SAMPLED:
+        while depth > 0 and len(sample) >= FEWEST_SAMPLED:
+            direction = rng.standard_normal(sample.shape[1])
+            along = sample @ direction
+            low, middle, high = np.quantile(along, [0.5 - spill, 0.5, 0.5 + spill])
+            low, high = min(low, middle - self._reach), max(high, middle + self._reach)
+            if np.mean((along >= low) & (along <= high)) <= FULLEST_BAND:
+                break
+            depth -= 1
+        else:
             along = sample @ self._shared[:, :depth]
-            self.nodes.append((self.next_leaf, along.mean(axis=0), self._band * along.std(axis=0)))
+            middles, bands = along.mean(axis=0), np.maximum(self._band * along.std(axis=0), self._reach)
+            # Everything lies below an infinite middle, so that level doesn't split.
+            middles[np.mean(np.abs(along - middles) <= bands, axis=0) > FULLEST_BAND] = np.inf
+            self.nodes.append((self.next_leaf, middles, bands))
             self.next_leaf += 1 << depth
             return at
-        direction = rng.standard_normal(sample.shape[1])
-        along = sample @ direction
-        low, high = np.quantile(along, [0.5 - spill, 0.5 + spill])
         self.nodes.append(None)
         left = self._grow(sample[along <= high], depth - 1, spill, rng)
         right = self._grow(sample[along >= low], depth - 1, spill, rng)
@@ -157,13 +175,16 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         F.min_by(F.struct("label", "vector"), "vec").alias("row")).select("key_a", "key_b", "first_vec", "copies", "row.*"),
         "distinct-vectors")
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    depth = max(0, math.ceil(math.log(max(1, largest / leaf_rows), 1 / (0.5 + SPILL / 2))))
+    # Half the distance of two unit vectors that just link; along a random direction, distances keep their size on average.
+    reach = math.sqrt(max(0.0, 2 - 2 * min_cosine)) / 2
+    half = min(0.5 + FULLEST_BAND / 2, max(0.5 + SPILL / 2, NormalDist().cdf(reach)))
+    depth = max(0, math.ceil(math.log(max(1, largest / leaf_rows), 1 / half)))
     sample = distinct.orderBy(F.xxhash64("first_vec")).limit(SAMPLE_ROWS).select("vector").toArrow()
     rng, forest, leaf = np.random.default_rng(_SEED), [], 0
     if len(sample):
         points = _unit(matrix(sample["vector"]))
         for _ in range(trees):
-            forest.append(Tree(points, depth, SPILL / 2, rng, leaf))
+            forest.append(Tree(points, depth, SPILL / 2, rng, leaf, reach))
             leaf = forest[-1].next_leaf
 
     def place(batches):
