@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in a training sequence."""
-    return packing.pack(docs)
+    """Place every document in a training sequence, apart from its repeats, whole or cut."""
+    return packing.pack(docs, cluster_col="doc_id")
 
 
 STAGES = [

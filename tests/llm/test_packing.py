@@ -3,7 +3,8 @@
 import random
 from collections import defaultdict
 
-from touchline.llm import packing
+import corpus_pipeline
+from touchline.llm import jobs, packing
 
 
 def test_sequences_hold_every_token_once_without_conflicts(spark):
@@ -66,3 +67,17 @@ def test_repeated_rows_and_empty_tables(spark):
     got = packing.pack(df).collect()
     assert len(got) == 3 and len({r.sequence_id for r in got}) == 3
     assert packing.pack(df.where("doc_id = 0")).count() == 0
+
+
+def test_near_copies_and_cut_repeats_are_kept_apart(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(i, text + " " * i, "s") for i in range(4)] + [(None, text + "\n", "s"), (0, "another text under a used id", "s")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(got) == 6
+    assert len({r.sequence_id for r in got if r.n_tokens == 51}) == 5
+    repeats = spark.createDataFrame([(1, "a b c", "s"), (1, "a b", "s"), (2, "d", "s")], df.schema)
+    got = corpus_pipeline.pack_sequences(spark, repeats, "").collect()
+    assert len({r.sequence_id for r in got if r.doc_id == 1}) == 2
+    assert len({r.sequence_id for r in got}) == 2

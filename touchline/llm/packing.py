@@ -94,10 +94,12 @@ def pack(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", te
     ``piece`` (from 0), ``first_token`` (in the document) and ``n_tokens``.
     No sequence holds more than ``sequence_tokens`` tokens or ``per_source``
     last pieces of one source (NULL is a source), or two of one duplicate
-    cluster: equal ``cluster_col``, or equal texts where none is named.
+    cluster: equal ``cluster_col``, or equal texts where none is named or it is NULL.
     Repeated rows are packed one by one.
     """
-    cluster = F.xxhash64(text_col) if cluster_col is None else F.xxhash64(cluster_col)
+    cluster = F.xxhash64(text_col)
+    if cluster_col is not None:
+        cluster = F.when(F.col(cluster_col).isNull(), cluster).otherwise(F.xxhash64(cluster_col))
     sizes = save(docs.select(
         id_key(id_col).alias("doc"), F.xxhash64(text_col).alias("version"),
         F.col(source_col).cast("string").alias("source"), cluster.alias("cluster"),
