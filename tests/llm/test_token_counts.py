@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer, models
 
 from touchline.llm import token_counts
@@ -44,6 +45,21 @@ def test_small_vocabularies_with_ties():
             assert counter.count(text) == plain_count(pieces, BLANK + text.replace(" ", BLANK))
 
 
+def test_probabilities_of_a_unigram_model_are_not_rounded(tmp_path):
+    rng = random.Random(7)
+    parts = ["ka", "lo", "mi", "tre", "sun", "ber", "no"]
+    texts = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(20)) for _ in range(500)]
+    sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(texts), model_prefix=f"{tmp_path}/small", vocab_size=120,
+                                             model_type="unigram", hard_vocab_limit=False, minloglevel=2)
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{tmp_path}/small.model")
+    pieces = read_pieces(f"{tmp_path}/small.model")
+    assert len(pieces) > 20
+    assert pieces == {p: model.get_score(model.piece_to_id(p)) for p in pieces}
+    counter, reference = TokenCounter(pieces), unigram(pieces)
+    for text in texts[:100]:
+        assert counter.count(text) == len(reference.encode(BLANK + text.replace(" ", BLANK)).ids)
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -33,8 +33,9 @@ def read_pieces(model_file: str) -> dict[str, float]:
     """Pieces and log probabilities of a SentencePiece file.
 
     Files with merge ranks instead of probabilities are read by Zipf's law:
-    the piece of rank r has a probability in proportion to 1 / r.  Scores are
-    rounded to 1/1024, so that sums are exact and ties don't depend on order.
+    the piece of rank r has a probability in proportion to 1 / r.  These scores
+    are rounded to 1/1024, so that sums are exact and ties don't depend on order;
+    probabilities from the file stay as they are.
     """
     import sentencepiece
 
@@ -46,8 +47,8 @@ def read_pieces(model_file: str) -> dict[str, float]:
         top = max(scores.values())
         scores = {piece: -math.log(top - s + 1) for piece, s in scores.items()}
         total = math.log(sum(map(math.exp, scores.values())))
-        scores = {piece: s - total for piece, s in scores.items()}
-    return {piece: round(s * 1024) / 1024 for piece, s in scores.items()}
+        scores = {piece: round((s - total) * 1024) / 1024 for piece, s in scores.items()}
+    return scores
 
 
 class TokenCounter:
