@@ -71,7 +71,7 @@ def _null_safe(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def number_rows_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                       col: str, partitions: int | None = None) -> DataFrame:
+                       col: str, partitions: int | None = None, number_type: str = "int") -> DataFrame:
     """Number the rows of each key from 1 by ``order``, however large a key is.
 
     A plain window sends every row of a key to one task.  Here the rows are
@@ -79,7 +79,7 @@ def number_rows_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     row has its position inside its range, and a small table of counts
     (ranges x keys rows) supplies how many rows of the same key sit in
     earlier ranges.  ``order`` should be a total order; rows tied on it are
-    numbered in an arbitrary order.
+    numbered in an arbitrary order.  Keys of over two billion rows need ``number_type`` 'long'.
     """
     ranged = _ranged(df, [*[F.col(k) for k in keys], *_cols(order)], partitions)
     counts = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
@@ -87,7 +87,7 @@ def number_rows_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     number = F.col("o._before") + F.col("r._seq") - F.col("o._first") + 1
     return ranged.alias("r").join(offsets.alias("o"), _null_safe("r", "o", keys)).select(
-        *[F.col(f"r.{c}") for c in df.columns], number.cast("int").alias(col))
+        *[F.col(f"r.{c}") for c in df.columns], number.cast(number_type).alias(col))
 
 
 def max_before_spread(df: DataFrame, keys: Sequence[str], order: str, value: str, col: str,
