@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (language_model, line_dedup, nearest_neighbours, packing, personal_data, simhash_dedup,
-                           source_mix, token_counts, vector_dedup)
+from touchline.llm import (fill_in_middle, importance_sample, language_model, line_dedup, nearest_neighbours, packing,
+                           personal_data, secrets, simhash_dedup, source_mix, token_counts, vector_dedup)
 from touchline.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon, toxicity_score
 
 
@@ -87,3 +87,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, aside = _table(spark, folder, "documents"), held_out(folds=7)
     scores = language_model.score(docs, ~aside)
     return scores.withColumn("held_out", aside)
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, as digests of the output and the restored text."""
+    return fill_in_middle.rearrangement_report(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter of the documents drawn for their likeness to the benchmark texts, and every document's weight."""
+    return importance_sample.importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, tokens and keys found in every document."""
+    return secrets.secret_report(_table(spark, folder, "documents"))
