@@ -182,6 +182,29 @@ def test_unknown_fields_become_columns_of_every_table(spark):
     assert read_ingested(spark, target, "other_loads") is None
 
 
+def test_new_fields_named_like_columns_do_not_stop_the_step(spark):
+    # Field names made up to clash with columns, with each other, and with SQL.
+    odd = {"Name": "upper", "league_id": 5, "Extra": None, "extra": "x", "EXTRA": "y", "a.b`c d": 1, "_ROW_ID": "r"}
+    doc = {**DOC, "Teams": "text", "Edition": 3, **odd}
+    for array in ("teams", "elements", "element_types", "events"):
+        doc[array] = [{**odd, **item} for item in DOC[array]]
+    rows = landed_rows()
+    new = [("landing/league=9/edition=2025/bootstrap/20250902T000000Z-0005.jsonl", "bootstrap", 9, rows[0][3], 1, json.dumps(doc)),
+           ("landing/league=9/edition=2025/fixtures/20250902T000000Z-0006.json", "fixtures", 9, rows[0][3], 1,
+            json.dumps([{**f, **odd} for f in FIXTURES]))]
+    target = tempfile.mkdtemp(prefix="ingest-names-")
+    landed = landed_frame(spark)
+    report = ingest.ingest_landed_files(spark, landed.union(spark.createDataFrame(new, landed.schema)), target)
+    assert sorted(r.status for r in report.collect()) == ["loaded"] * 4 + ["rejected"] * 2
+    for table in ("feed_loads", "club_loads", "player_loads", "position_loads", "gameweek_loads", "fixture_loads"):
+        got = {tuple(r) for r in read_ingested(spark, target, table).select("league_id", "league_id_", "extra", "`a.b``c d`").collect()}
+        assert got == {(9, None, None, None), (9, "5", "y", "1")}, table
+    clubs = read_ingested(spark, target, "club_loads")
+    assert {tuple(r) for r in clubs.where("league_id_ = 5").select("name", "name_").collect()} == {
+        ("Alder", "upper"), ("Bírch-Ôak", "upper")}
+    assert read_ingested(spark, target, "feed_loads").where("teams_ = 'text' AND edition_ = '3' AND edition = 2025").count() == 1
+
+
 def test_fetch_times_are_utc_in_any_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     path = spark.createDataFrame([("x/20240317T191400Z.json",)], "path string")

@@ -16,7 +16,7 @@ from touchline.operators import history
 from touchline.operators.staging import PLAYER_COLUMNS
 from touchline.plans.league_jobs import LeagueData
 from touchline.session import shared_folder
-from touchline.sources import ingest, landing, sinks
+from touchline.sources import ingest, landing, shredding, sinks
 from touchline.sources.tables import RawTables
 
 
@@ -32,6 +32,11 @@ def ingest_landed_files(spark: SparkSession, root: str, target: str | None = Non
     return ingest.ingest_landed_files(spark, raw.landed_files, target, base)
 
 
+def shred_landed_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Typed tables for everything the landed documents hold, known or not; report their columns."""
+    return shredding.shred(spark, RawTables(spark, root).landed_files, target or shared_folder(spark, "shredded"))
+
+
 def flatten_landed_players(spark: SparkSession, root: str) -> DataFrame:
     """Flat, typed player rows from every loadable landed bootstrap document."""
     return landing.flatten_landed_players(RawTables(spark, root).landed_files)

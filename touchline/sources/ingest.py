@@ -38,6 +38,7 @@ from touchline.sources.landing import (
     fetched_at,
     fixture_items,
     inspect_payloads,
+    new_values,
 )
 from touchline.sources.sinks import read_or_empty
 from touchline.session import checkpoint_dir
@@ -94,16 +95,17 @@ def split_bootstrap(lines: DataFrame, new_fields: Mapping[str, Sequence[str]] =
             F.col("doc.total_players").alias("total_players"),
             F.col("doc.element_stats").alias("element_stats"),
             F.col("doc.phases").alias("phases"),
-            *[F.col(f"doc.`{f}`").alias(f) for f in new_fields.get("root", ())],
+            *new_values("doc", new_fields.get("root", ()), S.BOOTSTRAP_SCHEMA.names),
         )
     }
     for array, (table, fields) in CHILD_ARRAYS.items():
-        names = [*[n for n, _ in fields], *new_fields.get(ENTITY_OF_ARRAY[array], ())]
+        names = [n for n, _ in fields]
         items = roots.select("_root", "_load_id", "league_id", "edition",
                              F.posexplode(f"doc.{array}").alias("_list_idx", "item"))
         tables[table] = items.select(
             _row_id("_root", F.lit(array), "_list_idx").alias("_row_id"),
             *[F.col(f"item.`{n}`").alias(n) for n in names],
+            *new_values("item", new_fields.get(ENTITY_OF_ARRAY[array], ()), names),
             F.col("_root").alias("_parent_id"), F.col("_list_idx").cast("int").alias("_list_idx"),
             "_load_id", "league_id", "edition",
         )
@@ -112,7 +114,8 @@ def split_bootstrap(lines: DataFrame, new_fields: Mapping[str, Sequence[str]] =
 
 def fixture_rows(items: DataFrame, new_fields: Sequence[str] = ()) -> DataFrame:
     """Fixture rows of parsed fixtures arrays, stamped with the file's landing time."""
-    return items.select(*[F.col(f"f.`{n}`").alias(n) for n in [*[n for n, _ in S.FIXTURE_FIELDS], *new_fields]],
+    names = [n for n, _ in S.FIXTURE_FIELDS]
+    return items.select(*[F.col(f"f.`{n}`").alias(n) for n in names], *new_values("f", new_fields, names),
                         F.col("landed_at").alias("load_date"), "_load_id", "league_id", "edition")
 
 
@@ -192,7 +195,10 @@ def ingest_landed_files(spark: SparkSession, landed: DataFrame, target: str,
     for r in (outcome.filter(F.col("status") == "loaded").select(F.inline("drift")).filter(F.col("kind") == "new_field")
               .select("entity", "field").distinct().orderBy("entity", "field").collect()):
         new_fields.setdefault(r["entity"], []).append(r["field"])
-    boot = bootstrap_lines(files.filter(F.col("feed") == "bootstrap"), new_fields)
+    # Documents are parsed once, into a table that all raw tables are split from.
+    parsed = bootstrap_lines(files.filter(F.col("feed") == "bootstrap"), new_fields)
+    parsed.write.mode("overwrite").parquet(f"{target}/_documents")
+    boot = spark.read.schema(parsed.schema).parquet(f"{target}/_documents")
     for table, df in split_bootstrap(boot, new_fields).items():
         _write_by_load(df, f"{target}/{table}")
     new_of_fixtures = new_fields.get("fixture", ())

@@ -234,19 +234,54 @@ def detect_schema_drift(landed: DataFrame) -> DataFrame:
             .filter(F.col("entity").isin("element", "fixture")))
 
 
+# Names that a raw table gives its own columns besides the objects' fields.
+_OWN_COLUMNS = {*S.FEED_LOADS.names, *S.FIXTURE_LOADS.names, *(name for name, _ in S.LINEAGE)}
+
+
+def new_columns(fields: Sequence[str], known: Sequence[str]) -> dict[str, list[str]]:
+    """Column names for fields that the schema lacks, and the spellings of each.
+
+    Column names don't tell upper from lower case, so spellings that differ
+    only in it share a column; one that is taken gets an underscore at its end.
+    """
+    taken = {name.lower() for name in known} | _OWN_COLUMNS
+    columns: dict[str, list[str]] = {}
+    for field in sorted(fields):
+        name = field.lower()
+        while name in taken:
+            name += "_"
+        columns.setdefault(name, []).append(field)
+    return columns
+
+
+def _object(known: Sequence[tuple[str, T.DataType]], fields: Sequence[str]) -> tuple[T.StructType, T.StructType]:
+    """The type to parse an object with, and the same type with names that columns can have.
+
+    Further spellings of a column's name are numbered: ``name#1``.
+    """
+    columns = new_columns(fields, [name for name, _ in known])
+    spelled = [(f"{name}#{i}" if i else name, field) for name, found in columns.items() for i, field in enumerate(found)]
+    return (S.struct(*known, *[(field, T.StringType()) for _, field in spelled]),
+            S.struct(*known, *[(name, T.StringType()) for name, _ in spelled]))
+
+
+def new_values(path: str, fields: Sequence[str], known: Sequence[str]) -> list[Column]:
+    """The columns of new fields in a parsed object; of several spellings, the first with a value counts."""
+    return [F.coalesce(*[F.col(f"{path}.`{name.replace('`', '``')}{f'#{i}' if i else ''}`") for i in range(len(found))]).alias(name)
+            for name, found in new_columns(fields, known).items()]
+
+
 def bootstrap_lines(files: DataFrame, new_fields: Mapping[str, Sequence[str]] = MappingProxyType({})) -> DataFrame:
     """Non-blank lines of bootstrap bodies, numbered from 1, parsed with the known schema.
 
     ``new_fields`` names fields that the schema lacks, by entity ('root',
     'team', 'element', 'position', 'gameweek'); they are read as text, so that
-    they become nullable columns.
+    they become nullable columns (see ``new_values``).
     """
-    def extra(entity: str) -> list[tuple[str, T.DataType]]:
-        return [(f, T.StringType()) for f in new_fields.get(entity, ())]
-
-    arrays = {array: T.ArrayType(S.struct(*fields, *extra(ENTITY_OF_ARRAY[array])))
+    arrays = {array: [T.ArrayType(kind) for kind in _object(fields, new_fields.get(ENTITY_OF_ARRAY[array], ()))]
               for array, (_, fields) in S.BOOTSTRAP_ARRAYS.items()}
-    schema = S.struct(*[(f.name, arrays.get(f.name, f.dataType)) for f in S.BOOTSTRAP_SCHEMA.fields], *extra("root"))
+    parsed, named = (_object([(f.name, arrays[f.name][i] if f.name in arrays else f.dataType) for f in S.BOOTSTRAP_SCHEMA.fields],
+                             new_fields.get("root", ()))[i] for i in (0, 1))
     lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(r"\S"))
     exploded = files.select(
         "path", "league_id", edition_of("path").alias("edition"), "landed_at",
@@ -254,7 +289,7 @@ def bootstrap_lines(files: DataFrame, new_fields: Mapping[str, Sequence[str]] =
         F.posexplode(lines).alias("_line", "line"))
     return exploded.select(
         "*", (F.col("_line") + 1).cast("int").alias("line_no"),
-        F.from_json("line", schema, JSON_OPTIONS).alias("doc")).drop("_line", "line")
+        F.from_json("line", parsed, JSON_OPTIONS).cast(named).alias("doc")).drop("_line", "line")
 
 
 FLAT_PLAYER_COLUMNS = (
@@ -281,11 +316,11 @@ def flatten_landed_players(landed: DataFrame) -> DataFrame:
 
 def fixture_items(files: DataFrame, new_fields: Sequence[str] = ()) -> DataFrame:
     """One row per item of each fixtures body, parsed with the known schema and ``new_fields`` as text."""
-    item = S.struct(*S.FIXTURE_FIELDS, *[(f, T.StringType()) for f in new_fields])
+    parsed_as, named = _object(S.FIXTURE_FIELDS, new_fields)
     parsed = files.select(
         "path", "league_id", edition_of("path").alias("edition"), "landed_at",
         *[c for c in ("_load_id",) if c in files.columns],
-        F.from_json("body", T.ArrayType(item), JSON_OPTIONS).alias("items"))
+        F.from_json("body", T.ArrayType(parsed_as), JSON_OPTIONS).cast(T.ArrayType(named)).alias("items"))
     return parsed.select("*", F.posexplode("items").alias("list_idx", "f")).drop("items")
 
 
