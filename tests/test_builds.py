@@ -35,6 +35,24 @@ def test_build_skips_what_reads_a_failed_table(spark, folder):
             assert (row["status"] == "failed") == (row["failed_checks"] > 0)
 
 
+def test_offending_rows_can_be_read_back(spark, folder):
+    target = tempfile.mkdtemp(prefix="quarantine-")
+    found = checked_build.quarantine_failures(spark, folder, target).collect()
+    failures = Counter()
+    for table in {r["table"] for r in found}:
+        of_table = [r for r in found if r["table"] == table]
+        assert sum(r["n_rows"] for r in of_table) == spark.read.parquet(f"{target}/{table}").count()
+        apart = checked_build.quarantined(spark, target, table)
+        assert set(spark.read.parquet(f"{target}/{table}").columns) | {"broken"} == set(apart.columns)
+        got = Counter(tuple(r) for r in apart.select("league_id", "edition", "broken").collect())
+        assert got == Counter({(r["league_id"], r["edition"], r["broken"]): r["n_rows"] for r in of_table if r["broken"]})
+        for r in of_table:
+            for label in filter(None, r["broken"].split(",")):
+                failures[table, label] += r["n_rows"]
+    for r in quality_jobs.staging_quality_report(spark, folder).collect():
+        assert failures[r["table"], f"{r['column']}:{r['check']}"] == r["failures"]
+
+
 def test_dashboard_choices_count_the_rows_shown(spark, folder):
     target = tempfile.mkdtemp(prefix="dashboard-")
     found = {tuple(r)[:5]: r["n_rows"] for r in dashboard.dashboard_tables(spark, folder, target).collect()}

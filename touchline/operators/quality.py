@@ -136,6 +136,21 @@ def broken_assertions(df: DataFrame, assertions: Sequence[tuple[str, str, Column
     return broken + (unique is not None and not check_unique(df, [unique]).isEmpty())
 
 
+def mark_broken(df: DataFrame, assertions: Sequence[tuple[str, str, Column]], unique: str | None = None) -> DataFrame:
+    """``df`` with ``broken``: all assertions a row breaks as ``column:check``, sorted and joined by commas.
+
+    With ``unique``, a row also breaks that column's uniqueness if another
+    row of its scope has the same non-NULL value.
+    """
+    flags = [F.when(bad, f"{column}:{check}") for column, check, bad in assertions]
+    rows = df
+    if unique:
+        repeated = check_unique(df, [unique]).select(*SCOPE, unique, F.lit(f"{unique}:unique").alias("_repeated"))
+        rows = df.join(repeated, [*SCOPE, unique], "left")
+        flags.append(F.col("_repeated"))
+    return rows.select(*df.columns, F.array_join(F.array_sort(F.array_compact(F.array(*flags))), ",").alias("broken"))
+
+
 def scoped_counts(plan) -> DataFrame:
     """Failures per (scope, table, column, check) of an assertion plan."""
     parts = [assertion_counts(table, df, assertions) for table, df, assertions in plan]

@@ -967,6 +967,45 @@ WHERE r.rank <= 5
 """
 
 
+def _broken(table: str, sql: str, *checks: tuple[str, str]) -> str:
+    flags = ", ".join(f"CASE WHEN {test} THEN '{label}' END" for test, label in checks)
+    return f"""
+SELECT league_id, edition, '{table}' AS "table", broken, count(*) AS n_rows
+FROM (SELECT *, coalesce(array_to_string(list_sort([{flags}]), ','), '') AS broken FROM ({sql}))
+GROUP BY ALL"""
+
+
+def _required(*columns: str, unique: str | None = None) -> list[tuple[str, str]]:
+    repeated = f"{unique} IS NOT NULL AND count(*) OVER (PARTITION BY league_id, edition, {unique}) > 1"
+    return [(f"{c} IS NULL", f"{c}:not_null") for c in columns] + ([(repeated, f"{unique}:unique")] if unique else [])
+
+
+QUARANTINE_FAILURES = " UNION ALL ".join([
+    _broken("stage_settings", STAGE_SETTINGS, *_required("game_settings__squad_squadsize")),
+    _broken("stage_teams", STAGE_TEAMS, *_required("name", "id")),
+    _broken("stage_positions", STAGE_POSITIONS, *_required("plural_name")),
+    _broken("stage_players", STAGE_PLAYERS, *_required("id", "second_name", "web_name")),
+    _broken("stage_gameweeks", STAGE_GAMEWEEKS, *_required("id")),
+    _broken("stage_chip_plays", STAGE_CHIP_PLAYS, *_required("chip_name", "num_played"),
+            ("chip_name NOT IN ('bboost', 'freehit', 'wildcard', '3xc')", "chip_name:accepted_values"),
+            ("num_played < 0", "num_played:rule")),
+    _broken("stage_phases", STAGE_PHASES, *_required("id", "name")),
+    _broken("stage_tiebreak_stats", STAGE_TIEBREAK_STATS, *_required("value")),
+    _broken("stage_matches", STAGE_MATCHES, ("finished NOT IN (true, false)", "finished:accepted_values")),
+    _broken("match_results", MATCH_RESULTS, *_required("name", "home_team", "away_team", "kickoff_time")),
+    _broken("goals_scored_home", GOALS_SCORED_HOME, *_required("club", "season", unique="club")),
+    _broken("goals_scored_away", GOALS_SCORED_AWAY, *_required("club", "season", unique="club")),
+    _broken("goals_conceded_home", GOALS_CONCEDED_HOME, *_required("club", "season", unique="club")),
+    _broken("goals_conceded_away", GOALS_CONCEDED_AWAY, *_required("club", "season", unique="club")),
+    _broken("goal_difference", GOAL_DIFFERENCE, *_required("club", "season", unique="club")),
+    _broken("standings", STANDINGS, *_required("team", "season", unique="team")),
+    _broken("injury_news", INJURY_NEWS, *_required("name", "club", "season")),
+    _broken("team_of_week", TEAM_OF_WEEK, *_required("player_name", "club", "gameweek", "season")),
+    _broken("transfers_in", TRANSFERS_IN, *_required("name", "gameweek", "season")),
+    _broken("transfers_out", TRANSFERS_OUT, *_required("name", "gameweek", "season")),
+])
+
+
 def all_sql() -> dict[str, str]:
     """Every query this module can state, by query name."""
     return {
@@ -1033,6 +1072,7 @@ def all_sql() -> dict[str, str]:
         "orphan_references": ORPHAN_REFERENCES,
         "club_uniqueness_violations": CLUB_UNIQUENESS_VIOLATIONS,
         "staging_quality_report": STAGING_QUALITY_REPORT,
+        "quarantine_failures": QUARANTINE_FAILURES,
         "player_form": PLAYER_FORM,
         "clean_sheet_table": CLEAN_SHEET_TABLE,
         "captain_returns": CAPTAIN_RETURNS,

@@ -1,17 +1,24 @@
-"""Building tables in order, each one checked before anything is built on it.
+"""Building tables and checking their assertions.
 
-Every table is written, then its assertions run over what was written.  A
-table that reads a failed or skipped one is skipped, so bad rows never reach
-the marts behind it.
+``build_with_assertions`` builds tables in order, each one checked before
+anything is built on it: every table is written, then its assertions run over
+what was written.  A table that reads a failed or skipped one is skipped, so
+bad rows never reach the marts behind it.
+
+``quarantine_failures`` builds all tables, good and bad, and sets the rows
+that break assertions apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline import SCOPE
 from touchline.operators import gameweeks as gw_marts
 from touchline.operators import league, players, quality, staging
 from touchline.plans.league_jobs import LeagueData
@@ -90,6 +97,13 @@ def _builders(d: LeagueData, built: dict[str, DataFrame]) -> dict[str, Callable[
     }
 
 
+def _assertions(name: str, table: DataFrame) -> list:
+    """A staging table's own assertions; a mart's required columns."""
+    required = [] if name in UNCHECKED else [
+        quality.not_null(c) for c in table.columns if c in REQUIRED and c not in OPTIONAL.get(name, ())]
+    return quality.staging_rules().get(name, required)
+
+
 def build_with_assertions(spark: SparkSession, root: str, target: str | None = None, as_of=None) -> DataFrame:
     """Build staging tables and marts under ``target``, and return each one's ``status``.
 
@@ -99,7 +113,6 @@ def build_with_assertions(spark: SparkSession, root: str, target: str | None = N
     """
     d = LeagueData(spark, root, as_of, materialize=True)
     target = target or shared_folder(spark, "checked-build")
-    rules = quality.staging_rules()
     built: dict[str, DataFrame] = {}
     passed: set[str] = set()
     rows = []
@@ -109,10 +122,37 @@ def build_with_assertions(spark: SparkSession, root: str, target: str | None = N
             continue
         sinks.write_table(compute(), f"{target}/{name}")
         built[name] = table = spark.read.parquet(f"{target}/{name}")
-        required = [] if name in UNCHECKED else [
-            quality.not_null(c) for c in table.columns if c in REQUIRED and c not in OPTIONAL.get(name, ())]
-        failed = quality.broken_assertions(table, rules.get(name, required), UNIQUE.get(name))
+        failed = quality.broken_assertions(table, _assertions(name, table), UNIQUE.get(name))
         if not failed:
             passed.add(name)
         rows.append((name, "failed" if failed else "passed", failed))
     return spark.createDataFrame(rows, STATUS)
+
+
+def quarantine_failures(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Mark all rows of all checked tables with the assertions they break, and set the offending ones apart.
+
+    Returns how many rows of each table break which assertions, per league
+    edition; sound rows have '' in ``broken``.  Offending rows go, with all
+    their columns and ``broken``, to ``<target>/quarantine/<table>``
+    (``quarantined`` reads them back).  No table is skipped or built without
+    the bad rows of another.
+    """
+    d = LeagueData(spark, root, materialize=True)
+    target = target or shared_folder(spark, "quarantined-build")
+    built: dict[str, DataFrame] = {}
+    counts = []
+    for name, compute in _builders(d, built).items():
+        if name in UNCHECKED:
+            continue
+        sinks.write_table(compute(), f"{target}/{name}")
+        built[name] = table = spark.read.parquet(f"{target}/{name}")
+        marked = quality.mark_broken(table, _assertions(name, table), UNIQUE.get(name))
+        sinks.write_table(marked.where("broken != ''"), f"{target}/quarantine/{name}")
+        counts.append(marked.groupBy(*SCOPE, F.lit(name).alias("table"), "broken").agg(F.count("*").alias("n_rows")))
+    return reduce(DataFrame.union, counts)
+
+
+def quarantined(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """Offending rows of one table that ``quarantine_failures`` set apart under ``target``."""
+    return spark.read.parquet(f"{target}/quarantine/{table}")

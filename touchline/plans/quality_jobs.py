@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import league, players, quality, staging
+from touchline.plans import checked_build
 from touchline.plans.league_jobs import LeagueData
 from touchline.sources.tables import RawTables
 
@@ -49,6 +50,11 @@ def mart_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.mart_quality_report(spark, plan, unique)
 
 
+def quarantine_failures(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rows of every checked table by the assertions they break; offending rows are written apart."""
+    return checked_build.quarantine_failures(spark, root, target)
+
+
 def chip_play_violations(spark: SparkSession, root: str) -> DataFrame:
     """Staged chip plays breaking the accepted names or the non-negative rule."""
     return quality.chip_play_violations(staging.stage_chip_plays(RawTables(spark, root).gameweek_loads))
