@@ -102,3 +102,20 @@ def test_a_missing_id_never_names_a_group(spark):
     found = {r["doc_id"]: r["component_id"] for r in simhash_dedup.near_duplicates(docs).collect()}
     assert found == {None: 7, 7: 7, 9: 7}
     assert [r["doc_id"] for r in simhash_dedup.drop_near_duplicates(docs).collect()] == [7]
+
+
+def test_ids_that_are_missing_or_name_several_texts_link_nothing(spark):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choices([f"word{i}" for i in range(400)], k=200)) for _ in range(5)]
+    near = texts[0] + " word1"
+    assert 0 < (slow_fingerprint(texts[0]) ^ slow_fingerprint(near)).bit_count() <= 2
+    rows = [(10, texts[0]), (None, near), (None, texts[1]), (None, texts[2]), (None, texts[2]),
+            (5, texts[3]), (5, texts[4]), (7, texts[4]), (3, texts[3])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "*", "1 AS first_id", "2 AS doc", "3 AS version", "4 AS row", "5 AS copy", "6 AS `group`")
+    found = sorted(((r.doc_id, r.component_id) for r in simhash_dedup.near_duplicates(df).collect()), key=str)
+    assert found == sorted([(10, 10), (None, 10), (None, None), (None, None), (None, None), (5, 3), (5, 5), (7, 5), (3, 3)], key=str)
+    kept = simhash_dedup.drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(10, texts[0]), (None, texts[1]), (None, texts[2]), (3, texts[3]), (5, texts[4])], key=str)

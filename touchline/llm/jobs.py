@@ -55,10 +55,10 @@ def source_mix_words(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences, near copies apart."""
     # Rows that repeat an id with another text, or have none, are told apart by their text.
-    docs = _table(spark, folder, "documents").withColumn("version", F.xxhash64("doc_id", "text"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source", F.xxhash64("doc_id", "text").alias("version"))
     clusters = (simhash_dedup.near_duplicates(docs, "version").groupBy("version")
                 .agg(F.min("component_id").alias("cluster")))
-    return packing.pack(docs.join(clusters.hint("shuffle_hash"), "version", "left"), cluster_col="cluster")
+    return packing.pack(docs.join(clusters, "version", "left"), cluster_col="cluster")
 
 
 def token_totals(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:

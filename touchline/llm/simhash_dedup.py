@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.common import id_key, id_value, save, slices, utf8
@@ -62,14 +62,15 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc, bits)``: each row's id key and its fingerprint as a signed long."""
+    """``(doc, version, bits)``: each row's id key, a hash of its text, and its fingerprint as a signed long."""
     def run(batches):
         for batch in slices(batches):
             values = np.array([fingerprint(t, shingle_words) for t in utf8(batch["text"])], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(values.view(np.int64))], names=["doc", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc"], batch["version"], pa.array(values.view(np.int64))],
+                                             names=["doc", "version", "bits"])
 
-    return docs.select(id_key(id_col).alias("doc"), F.col(text_col).alias("text")).mapInArrow(
-        run, "doc long, bits long")
+    return docs.select(id_key(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")).mapInArrow(
+        run, "doc long, version long, bits long")
 
 
 def _bit_counts(bits):
@@ -110,6 +111,18 @@ def close_pairs(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of all rows, and per distinct fingerprint its ``group`` and that group's ``first`` id and version."""
+    prints = save(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    # Fingerprints are linked, not ids: an id can be missing, or name several texts.
+    points = save(prints.groupBy("bits").agg(F.min(F.struct("doc", "version")).alias("least")), "distinct-fingerprints")
+    components = connected_components(close_pairs(points.select(F.col("bits").alias("node"), "bits"), max_bits))
+    grouped = points.join(components.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "least", F.coalesce("component", "bits").alias("group"))
+    firsts = grouped.groupBy("group").agg(F.min("least").alias("first"))
+    return prints, grouped.join(firsts, "group").select("bits", "group", "first")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of ``docs``: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -117,27 +130,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id reachable over links between
     fingerprints at most ``max_bits`` apart, the document itself included.
     NULL and empty texts have fingerprint 0 and link like any other.  Rows
-    without an id count as one document after all others, and rows that
-    repeat an id with another text are judged by their own text.
+    that repeat an id or have none are judged by their own text; a group
+    without any id has no ``component_id``.
     """
-    prints = save(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    # Copies share a fingerprint: each fingerprint stands for all its documents by their smallest id.
-    points = save(prints.groupBy("bits").agg(F.min("doc").alias("node")), "distinct-fingerprints")
-    components = connected_components(close_pairs(points, max_bits))
-    named = points.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component"))
-    return prints.join(named, "bits").select(
+    prints, groups = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    return prints.join(groups, "bits").select(
         id_value("doc").alias(id_col),
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        id_value("component").alias("component_id"))
+        id_value(F.col("first.doc")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document, the smallest id, of each near-duplicate component.
+    """``docs`` with one row of each near-duplicate component: that with the smallest id.
 
-    An id that stays keeps all its rows.
+    Rows without an id come after all others.  Where rows repeat an id, each
+    is judged by its own text, and of equal rows one stays.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    first = (found.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-             .select(F.col(id_col).alias("first_id")).distinct())
-    return docs.join(first.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col("first_id")), "left_semi")
+    _, groups = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    kept = groups.select("first.doc", "first.version").distinct()
+    rows = docs.select(id_key(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.struct("*").alias("row"))
+    # The join leaves rows in the order that the window needs.
+    copies = Window.partitionBy("doc", "version").orderBy("doc")
+    return (rows.join(kept.hint("merge"), ["doc", "version"], "left_semi")
+            .withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*"))
