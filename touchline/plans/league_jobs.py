@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import gameweeks as gw_marts
-from touchline.operators import forecast, league, outlook, players, staging
+from touchline.operators import forecast, league, outlook, players, squad, staging
 from touchline.session import shared_folder
 from touchline.sources.tables import RawTables
 
@@ -482,3 +482,9 @@ def points_forecast(spark: SparkSession, root: str) -> DataFrame:
     d = LeagueData(spark, root)
     by_gameweek = players.player_points_by_gameweek(d.raw.player_loads, d.raw.gameweek_loads)
     return forecast.points_forecast(by_gameweek, d.raw.player_loads, d.raw.feed_loads, d.gameweeks)
+
+
+def best_squad(spark: SparkSession, root: str) -> DataFrame:
+    """The legal fantasy squad with the most season points that the budget buys, per league edition."""
+    raw = RawTables(spark, root)
+    return squad.best_squad(raw.player_loads, raw.position_loads, raw.feed_loads)
