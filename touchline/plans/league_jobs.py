@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import gameweeks as gw_marts
-from touchline.operators import forecast, league, outlook, players, squad, staging
+from touchline.operators import forecast, league, outlook, players, ratings, squad, staging
 from touchline.session import shared_folder
 from touchline.sources.tables import RawTables
 
@@ -488,3 +488,8 @@ def best_squad(spark: SparkSession, root: str) -> DataFrame:
     """The legal fantasy squad with the most season points that the budget buys, per league edition."""
     raw = RawTables(spark, root)
     return squad.best_squad(raw.player_loads, raw.position_loads, raw.feed_loads)
+
+
+def fixture_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected goals and outcome of every match still to come, from ratings of attack and defence."""
+    return ratings.fixture_forecast(LeagueData(spark, root).matches)
