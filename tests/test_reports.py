@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 import unicodedata
@@ -9,7 +10,8 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
-from touchline.plans import league_jobs, quality_jobs, refresh
+from touchline.plans import league_jobs, load_jobs, quality_jobs, refresh
+from touchline.sources.tables import read_ingested
 
 
 def python_title(text: str) -> str:
@@ -92,3 +94,27 @@ def test_health_view_agrees_with_the_reports(spark, sf_small):
                                   + row["orphan_rows"] + row["replayed_batches"] == 0)
     staging_total = sum(r["failures"] for r in quality_jobs.staging_quality_report(spark, sf_small).collect())
     assert sum(r["staging_failures"] for r in health.values()) == staging_total
+
+
+def test_only_editions_with_new_loads_are_rebuilt(spark, data_dir):
+    folder, as_of = os.path.join(data_dir, "sf0.001"), datetime.datetime(2025, 6, 1)
+    target, new, whole = (tempfile.mkdtemp(prefix=f"refresh-{kind}-") for kind in ("changed", "loads", "whole"))
+    every = refresh.refresh_changed(spark, folder, target, as_of)
+    assert every.count() == spark.read.parquet(f"{folder}/feed_loads.parquet").select("league_id", "edition").distinct().count()
+    assert refresh.refresh_changed(spark, folder, target, as_of).count() == 0
+    load_jobs.ingest_landed_files(spark, folder, new)
+    touched = {tuple(r) for t in ("feed_loads", "fixture_loads")
+               for r in read_ingested(spark, new, t).select("league_id", "edition").distinct().collect()}
+    changed = refresh.refresh_changed(spark, folder, target, as_of, ingested=new)
+    assert {tuple(r) for r in changed.collect()} == touched and len(touched) < every.count()
+    refresh.refresh_marts(spark, folder, whole, as_of, ingested=new)
+    for layer, name in (("staging", "stage_players"), ("marts", "standings"), ("marts", "injury_news"), ("marts", "match_results"),
+                        ("fact", "player_fixtures")):
+        want = spark.read.parquet(f"{whole}/{layer}/{name}").drop("_load_id" if layer == "fact" else "")
+        got = refresh.read_built(spark, target, layer, name).select(*want.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.isEmpty(), name
+        rebuilt = spark.read.parquet(f"{target}/{layer}/{name}/run=2").select("league_id", "edition").distinct().collect()
+        assert {tuple(r) for r in rebuilt} <= touched, name
+    rows = refresh.read_built(spark, target, "history", "team_of_week")
+    assert {tuple(r) for r in rows.select("league_id", "edition").distinct().collect()} >= {
+        tuple(r) for r in refresh.read_built(spark, target, "marts", "team_of_week").select("league_id", "edition").distinct().collect()}

@@ -81,7 +81,7 @@ def append_player_fixture_fact(spark: SparkSession, root: str,
     d = LeagueData(spark, root)
     target = target or shared_folder(spark, "player_fixture_fact")
     row = d.raw.fixture_loads.agg(F.max("_load_id").alias("m")).first()
-    return sinks.append_checked(spark, d.fixtures_fact, target, int(row["m"]))
+    return sinks.append_checked(spark, d.fixtures_fact, target, int(row["m"] or 0))
 
 
 def upsert_current_players(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

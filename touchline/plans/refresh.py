@@ -12,20 +12,27 @@
    change), the team-of-the-week history is advanced to a new version, and
    both quality reports are written.  Failing assertions are flagged in the
    returned summary.
+
+``refresh_changed`` rebuilds all tables for league editions with new loads only.
+No table mixes editions, so the others' rows stay as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline import SCOPE
 from touchline.operators import gameweeks as gw_marts
 from touchline.operators import history, league, players, quality, staging
 from touchline.plans import load_jobs
 from touchline.session import shared_folder
 from touchline.sources import sinks
-from touchline.sources.tables import RawTables
+from touchline.sources.tables import RAW_TABLES, RawTables
 
 SUMMARY = T.StructType([
     T.StructField("layer", T.StringType()),
@@ -39,25 +46,8 @@ def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def refresh_marts(spark: SparkSession, root: str, target: str | None = None,
-                  as_of=None, ingested: str | None = None) -> DataFrame:
-    """Rebuild all staging tables and marts of ``root`` under ``target``.
-
-    ``ingested`` names a folder of newer loads to read with those of
-    ``root``.  Returns one row per written table: layer, table and path; the
-    quality reports' rows carry their number of failing assertions in
-    ``flagged``.
-    """
-    raw = RawTables(spark, root, ingested)
-    target = target or shared_folder(spark, "marts")
-    written: list[tuple[str, str, str]] = []
-
-    def put(layer: str, name: str, df: DataFrame) -> DataFrame:
-        path = f"{target}/{layer}/{name}"
-        written.append((layer, name, path))
-        return _write(spark, df, path)
-
-    # 1. Staging.
+def _build(raw: RawTables, as_of, put: Callable[[str, str, DataFrame], DataFrame]) -> tuple[dict, dict, DataFrame]:
+    """Compute staging tables, then marts; ``put(layer, name, rows)`` writes each and returns it as written."""
     s = {
         "stage_settings": staging.stage_settings(raw.feed_loads),
         "stage_teams": staging.stage_teams(raw.club_loads, as_of),
@@ -77,7 +67,7 @@ def refresh_marts(spark: SparkSession, root: str, target: str | None = None,
     st = {name: put("staging", name, df) for name, df in s.items()}
     gameweeks = put("staging", "stage_gameweeks", staging.flatten_gameweeks(st["gameweek_rows"]))
 
-    # 2. Marts, from the written staging tables.
+    # The marts read the written staging tables.
     matches, clubs = st["stage_matches"], st["latest_clubs"]
     of_scope = put("marts", "latest_gameweek", league.latest_gameweek(matches))
     teams = put("marts", "team_seasons", league.team_seasons(st["stage_teams"], gameweeks))
@@ -101,12 +91,34 @@ def refresh_marts(spark: SparkSession, root: str, target: str | None = None,
         "player_sheet": players.player_sheet(st["stage_players"], teams),
     }
     m = {name: put("marts", name, df) for name, df in marts.items()}
+    return st, m, gameweeks
+
+
+def refresh_marts(spark: SparkSession, root: str, target: str | None = None,
+                  as_of=None, ingested: str | None = None) -> DataFrame:
+    """Rebuild all staging tables and marts of ``root`` under ``target``.
+
+    ``ingested`` names a folder of newer loads to read with those of
+    ``root``.  Returns one row per written table: layer, table and path; the
+    quality reports' rows carry their number of failing assertions in
+    ``flagged``.
+    """
+    raw = RawTables(spark, root, ingested)
+    target = target or shared_folder(spark, "marts")
+    written: list[tuple[str, str, str]] = []
+
+    def put(layer: str, name: str, df: DataFrame) -> DataFrame:
+        path = f"{target}/{layer}/{name}"
+        written.append((layer, name, path))
+        return _write(spark, df, path)
+
+    st, m, gameweeks = _build(raw, as_of, put)
+    matches, clubs = st["stage_matches"], st["latest_clubs"]
 
-    # 3. Fact, history and quality.
     fact = players.player_fixtures(st["current_players"], matches, clubs, gameweeks)
     newest = raw.fixture_loads.agg(F.max("_load_id").alias("m")).first()["m"]
     fact_path = f"{target}/fact/player_fixtures"
-    sinks.append_checked(spark, fact, fact_path, int(newest))
+    sinks.append_checked(spark, fact, fact_path, int(newest or 0))
     written.append(("fact", "player_fixtures", fact_path))
 
     history_root = f"{target}/history/team_of_week"
@@ -140,16 +152,75 @@ def refresh_marts(spark: SparkSession, root: str, target: str | None = None,
     return spark.createDataFrame(written, SUMMARY).withColumn("flagged", flagged)
 
 
+# Every so many runs, all editions are built again, so that readers skip what earlier runs left.
+WHOLE_EVERY = 50
+
+_EDITIONS = T.StructType([T.StructField("league_id", T.LongType()), T.StructField("edition", T.LongType()),
+                          T.StructField("loads", T.LongType()), T.StructField("built", T.LongType()),
+                          T.StructField("run", T.LongType())])
+
+
+def _editions(spark: SparkSession, target: str) -> tuple[DataFrame, int]:
+    """Which run last built each league edition and from which loads, and the last run's number (0 if none)."""
+    every = sinks.read_or_empty(spark, f"{target}/_editions", _EDITIONS)
+    last = every.agg(F.max("run")).first()[0] or 0
+    return every.where(F.col("run") == last), last
+
+
+def refresh_changed(spark: SparkSession, root: str, target: str, as_of=None, ingested: str | None = None) -> DataFrame:
+    """Rebuild staging tables, marts, fact and history of the league editions whose loads changed since the last run.
+
+    Returns these editions.  ``read_built`` reads a table with all editions;
+    it equals the one that ``refresh_marts`` writes.  Only a finished run
+    counts: what a run that died has written is replaced by the next.
+    """
+    raw = RawTables(spark, root, ingested)
+    before, last = _editions(spark, target)
+    run = last + 1
+    loads = reduce(DataFrame.union, [getattr(raw, t).select(*SCOPE, F.lit(t).alias("source"), "_load_id").distinct()
+                                     for t in RAW_TABLES if t != "landed_files"])
+    # The set of loads as one number: a late load changes it as much as a new one, a replayed one doesn't.
+    now = loads.groupBy(*SCOPE).agg(F.bit_xor(F.xxhash64("source", "_load_id")).alias("loads"))
+    known = before.select(*SCOPE, F.col("loads").alias("known"), F.col("built").alias("old"))
+    stale = ~F.col("loads").eqNullSafe(F.col("known")) | F.lit(run % WHOLE_EVERY == 0)
+    state = _write(spark, now.join(known, [*SCOPE], "left").select(
+        *SCOPE, "loads", F.when(stale, run).otherwise(F.col("old")).cast("long").alias("built")), shared_folder(spark, "edition-loads"))
+    changed = state.where(F.col("built") == run).select(*SCOPE)
+    if not changed.isEmpty():
+        def put(layer: str, name: str, df: DataFrame) -> DataFrame:
+            return _write(spark, df, f"{target}/{layer}/{name}/run={run}")
+
+        st, m, gameweeks = _build(raw.of_editions(changed), as_of, put)
+        put("fact", "player_fixtures", players.player_fixtures(
+            st["current_players"], st["stage_matches"], st["latest_clubs"], gameweeks))
+        team = m["team_of_week"]
+        previous = (read_built(spark, target, "history", "team_of_week").join(changed, [*SCOPE], "left_semi") if last else
+                    spark.createDataFrame([], _history_schema(team)))
+        stamp = as_of or raw.feed_loads.agg(F.max("loaded_at")).first()[0]
+        put("history", "team_of_week", history.team_of_week_history(previous, team, stamp))
+        state.write.mode("overwrite").parquet(f"{target}/_editions/run={run}")
+    return changed
+
+
+def read_built(spark: SparkSession, target: str, layer: str, name: str) -> DataFrame:
+    """A table that ``refresh_changed`` keeps, each league edition as last built."""
+    newest = _editions(spark, target)[0].select(*SCOPE, F.col("built").alias("run"))
+    oldest = newest.agg(F.min("run")).first()[0] or 0
+    rows = spark.read.parquet(f"{target}/{layer}/{name}").where(F.col("run") >= oldest)
+    return rows.join(newest, [*SCOPE, "run"], "left_semi").drop("run")
+
+
 def land_and_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Load newly landed files, rebuild every mart from old and new loads, and return the standings.
+    """Load newly landed files, rebuild the marts from old and new loads, and return the standings.
 
-    New loads go to ``<target>/raw`` and the marts to ``<target>/marts``;
-    running again with the same ``target`` loads only files that are new.
+    New loads go to ``<target>/raw`` and the marts to ``<target>/marts``.
+    Running again with the same ``target`` loads only files that are new and
+    rebuilds only the league editions that they belong to.
     """
     target = target or shared_folder(spark, "landed")
     load_jobs.ingest_landed_files(spark, root, f"{target}/raw")
-    refresh_marts(spark, root, f"{target}/marts", ingested=f"{target}/raw")
-    return spark.read.parquet(f"{target}/marts/marts/standings")
+    refresh_changed(spark, root, f"{target}/marts", ingested=f"{target}/raw")
+    return read_built(spark, f"{target}/marts", "marts", "standings")
 
 
 def _history_schema(team: DataFrame) -> T.StructType:

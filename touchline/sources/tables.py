@@ -89,3 +89,10 @@ class RawTables:
             newer = read_ingested(self.spark, self.ingested, name) if self.ingested else None
             self._frames[name] = rows if newer is None else rows.unionByName(newer, allowMissingColumns=True)
         return self._frames[name]
+
+    def of_editions(self, editions: DataFrame) -> RawTables:
+        """The same tables with the loads of some league editions only."""
+        some = RawTables(self.spark, self.root, self.ingested)
+        some._frames = {name: getattr(self, name).join(editions, editions.columns, "left_semi")
+                        for name in RAW_TABLES if name != "landed_files"}
+        return some
