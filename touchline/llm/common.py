@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,18 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, size: int, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut so that each holds about ``size`` bytes of text, or one longer text, and at most ``rows`` rows."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            end = int(np.searchsorted(ends, size + (ends[start - 1] if start else 0), side="right"))
+            end = min(max(end, start + 1), start + rows, batch.num_rows)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """A text column as UTF-8 bytes; empty for NULL."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]

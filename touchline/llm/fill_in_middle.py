@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.llm.common import SPACE
+from touchline.llm.common import SPACE, slices_by_size
 
 # Marks before the prefix, the suffix and the middle.
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
@@ -36,18 +36,6 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACE)] = True
 
 
-def _by_size(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut so that each holds about ``_BATCH_BYTES`` of text, or one longer text."""
-    for batch in batches:
-        _, offsets = _bytes(batch[column])
-        start = 0
-        while start < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[start] + _BATCH_BYTES, side="right")) - 1
-            end = min(max(end, start + 1), batch.num_rows)
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A text column's bytes, end to end, and where each text starts in them, plus the end."""
     column = column.fill_null("").cast(pa.large_binary())
@@ -151,7 +139,7 @@ def _unit_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _transform(batches):
-    for batch in _by_size(batches, "text"):
+    for batch in slices_by_size(batches, "text", _BATCH_BYTES):
         data, offsets = _bytes(batch["text"])
         ends, firsts = _unit_ends(data, offsets)
         n = np.diff(firsts)
@@ -209,7 +197,7 @@ def restore(rearranged: DataFrame, text_col: str = "text") -> DataFrame:
     Only ``output`` and ``form`` are read.
     """
     def run(batches):
-        for batch in _by_size(batches, "output"):
+        for batch in slices_by_size(batches, "output", _BATCH_BYTES):
             form = np.array([FORMS.index(f) for f in batch["form"].to_pylist()], np.int64)
             yield batch.append_column(text_col, _texts(*restore_bytes(*_bytes(batch["output"]), form)))
 
