@@ -42,6 +42,14 @@ def test_added_kinds():
     assert [text[s:e] for s, k, e in find_spans(text) if k == 5] == ["DE89 3704 0044 0532 0130 00", "1234-5678"]
 
 
+def test_wordings_that_announce_an_account():
+    for text, number in [("my iban is DE89 3704 0044 0532 0130 00.", "DE89 3704 0044 0532 0130 00"),
+                         ("Kontonummer: 12345678", "12345678"), ("Account number is 12345678", "12345678"),
+                         ("Meine Konto-Nr. ist 12345678", "12345678"), ("the account is closed", None),
+                         ("ACCOUNT NO: 12-345-678 now", "12-345-678"), ("account island 12345678", None)]:
+        assert [text[s:e] for s, k, e in find_spans(text) if k == 5] == ([number] if number else []), text
+
+
 def test_report(spark):
     rows = [(1, "é a@b.co 10.1.1.1"), (2, None), (None, ""), (4, "word " * 50000 + "x@y.zz")]
     df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS spans", "2 AS doc")

@@ -5,6 +5,7 @@ import random
 
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer, models
 
 from touchline.llm import token_counts
@@ -45,19 +46,40 @@ def test_small_vocabularies_with_ties():
             assert counter.count(text) == plain_count(pieces, BLANK + text.replace(" ", BLANK))
 
 
-def test_probabilities_of_a_unigram_model_are_not_rounded(tmp_path):
+def unigram_model(pieces, by_bytes):
+    """A SentencePiece file put together from given pieces, with the library's usual normalisation rules."""
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc", escape_whitespaces=True,
+                                                  remove_extra_whitespaces=True, add_dummy_prefix=True)
+    model = sentencepiece_model_pb2.ModelProto()
+    model.ParseFromString(rules.serialized_model_proto())
+    del model.pieces[:]
+    kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
+    model.pieces.add(piece="<unk>", score=0, type=kinds.UNKNOWN)
+    for b in range(256 if by_bytes else 0):
+        model.pieces.add(piece=f"<0x{b:02X}>", score=0, type=kinds.BYTE)
+    for piece, score in pieces.items():
+        model.pieces.add(piece=piece, score=score)
+    model.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+    model.trainer_spec.byte_fallback = by_bytes
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("by_bytes", [True, False])
+@pytest.mark.parametrize("blank_known", [True, False])
+def test_counts_equal_those_of_the_models_own_tokenizer(tmp_path, by_bytes, blank_known):
     rng = random.Random(7)
-    parts = ["ka", "lo", "mi", "tre", "sun", "ber", "no"]
-    texts = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(20)) for _ in range(500)]
-    sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(texts), model_prefix=f"{tmp_path}/small", vocab_size=120,
-                                             model_type="unigram", hard_vocab_limit=False, minloglevel=2)
-    model = sentencepiece.SentencePieceProcessor(model_file=f"{tmp_path}/small.model")
+    parts = [BLANK + "ka", "ka", "lo", "mi", "tre", "sun", "ber", "no", "é", "k", "a", "l", "o", "loka", "misun"]
+    vocabulary = {p: -rng.uniform(1, 9) for p in parts + [BLANK] * blank_known}
+    model = unigram_model(vocabulary, by_bytes)
+    (tmp_path / "small.model").write_bytes(model)
+    tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = read_pieces(f"{tmp_path}/small.model")
-    assert len(pieces) > 20
-    assert pieces == {p: model.get_score(model.piece_to_id(p)) for p in pieces}
-    counter, reference = TokenCounter(pieces), unigram(pieces)
-    for text in texts[:100]:
-        assert counter.count(text) == len(reference.encode(BLANK + text.replace(" ", BLANK)).ids)
+    assert pieces == {p: tokenizer.get_score(tokenizer.piece_to_id(p)) for p in vocabulary}
+    counter = TokenCounter(pieces, model)
+    odd = ["  ", " ", "\t", "\n", "\u3000", "ｋａ", "ﬁ", "é", "e\u0301", "日本", "🙂", "x", "\x00", "\u200b", BLANK]
+    for _ in range(3000):
+        text = "".join(rng.choices(["ka", "lo", "mi", "tre", "sun", "ber", "no", " "] + odd, k=rng.randint(0, 15)))
+        assert counter.count(text) == len(tokenizer.encode(text)), repr(text)
 
 
 @pytest.fixture(scope="module")

@@ -6,6 +6,7 @@ Each applies one operator to a whole table and returns its full result.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +64,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Tokens of every document under a public vocabulary, by default one in ``TOKENIZER_DIR``."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return token_counts.token_counts(_table(spark, folder, "documents"), token_counts.read_pieces(model_file))
+    if model_file is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("name a model_file, or the folder of public tokenizers in TOKENIZER_DIR")
+        model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(_table(spark, folder, "documents"), token_counts.read_pieces(model_file),
+                                     Path(model_file).read_bytes())
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _URL_REST = re.compile(r"[^\s\"'<>]+")
 # What may stand between the announcing word and the number, then the number.
-_ACCOUNT = re.compile(r"(?:\s?(?:number|no\.?|nr\.?|#))?\s{0,2}[:=#]?\s{0,2}([A-Za-z0-9](?:[\x20-]?[A-Za-z0-9]){5,33})")
+_ACCOUNT = re.compile(r"(?i:[\s-]?(?:number|nummer|no\.?|nr\.?|#))?(?i:\s{1,2}(?:is|ist|es|est)\b)?\s{0,2}[:=#]?\s{0,2}"
+                      r"([A-Za-z0-9](?:[\x20-]?[A-Za-z0-9]){5,33})")
 ACCOUNT_WORDS = ("iban", "account", "acct", "konto", "passport", "ssn")
 
 

@@ -3,8 +3,8 @@
 An Aho-Corasick automaton reports every vocabulary piece in a stretch of
 text; a Viterbi pass keeps, for each position, the best score and the number
 of pieces on the best way there.  Ties go to the longer last piece, as in the
-usual unigram tokenizers.  Characters outside the vocabulary count one token
-per UTF-8 byte.
+usual unigram tokenizers.  Texts are normalised first, and characters outside
+the vocabulary counted, as the vocabulary's own model does.
 """
 
 from __future__ import annotations
@@ -51,14 +51,33 @@ def read_pieces(model_file: str) -> dict[str, float]:
     return scores
 
 
+def _mark(text: str) -> str:
+    return BLANK + text.replace(" ", BLANK)
+
+
 class TokenCounter:
-    """Token counts of texts under the vocabulary ``pieces`` (piece: log probability)."""
+    """Token counts of texts under the vocabulary ``pieces`` (piece: log probability).
+
+    ``model`` holds the SentencePiece file that the pieces come from.  Its rules
+    normalise texts (white space, full-width letters and so on).  An unknown
+    character is one token per UTF-8 byte if the model has pieces for bytes;
+    otherwise a run of unknown characters is one token.  Without a model, only
+    blanks are marked, and unknown characters count by bytes.
+    """
 
-    def __init__(self, pieces: dict[str, float]):
+    def __init__(self, pieces: dict[str, float], model: bytes | None = None):
+        self._normalize, self._by_bytes = _mark, True
+        if model is not None:
+            import sentencepiece
+
+            processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+            self._normalize = processor.normalize
+            self._by_bytes = any(processor.is_byte(i) for i in range(processor.get_piece_size()))
         self._letters = {p for p in pieces if len(p) == 1}
         self._unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
         # Where no piece runs from a word into the next blank, words are independent of each other.
-        self._by_word = not any(_CROSSING.search(p) for p in pieces)
+        # So that no run of unknown characters does either, the blank has to be known where runs are one token.
+        self._by_word = not any(_CROSSING.search(p) for p in pieces) and (self._by_bytes or BLANK in self._letters)
         self._matcher = ahocorasick.Automaton()
         for piece, score in pieces.items():
             self._matcher.add_word(piece, (len(piece), score))
@@ -69,6 +88,7 @@ class TokenCounter:
     def _best(self, stretch: str) -> int:
         size = len(stretch)
         scores, counts = [0.0] + [-math.inf] * size, [0] * (size + 1)
+        in_run = [False] * (size + 1)  # whether the best way to a position ends with an unknown character
         done = 0
 
         def finish(end: int) -> None:
@@ -79,7 +99,8 @@ class TokenCounter:
                 if letter not in self._letters:
                     score = scores[done] + self._unknown
                     if score > scores[done + 1]:
-                        scores[done + 1], counts[done + 1] = score, counts[done] + len(letter.encode())
+                        more = len(letter.encode()) if self._by_bytes else not in_run[done]
+                        scores[done + 1], counts[done + 1], in_run[done + 1] = score, counts[done] + more, True
                 done += 1
 
         # Matches come by end, the longest first.
@@ -97,7 +118,7 @@ class TokenCounter:
         """Tokens of a text; none for NULL and empty texts."""
         if not text:
             return 0
-        marked = BLANK + text.replace(" ", BLANK)
+        marked = self._normalize(text)
         known, total = self._known, 0
         for stretch in _STRETCH.findall(marked) if self._by_word else [marked]:
             n = known.get(stretch)
@@ -111,11 +132,14 @@ class TokenCounter:
         return total
 
 
-def token_counts(docs: DataFrame, pieces: dict[str, float], id_col: str = "doc_id",
+def token_counts(docs: DataFrame, pieces: dict[str, float], model: bytes | None = None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, ``n_tokens`` and ``n_chars``."""
+    """One row per row of ``docs``: its id, ``n_tokens`` and ``n_chars``.
+
+    ``pieces`` and ``model`` are those of ``TokenCounter``.  NULL and empty texts have no tokens.
+    """
     def run(batches):
-        counter = TokenCounter(pieces)
+        counter = TokenCounter(pieces, model)
         for batch in slices(batches):
             texts = batch["text"].to_pylist()
             yield pa.RecordBatch.from_arrays(
