@@ -16,7 +16,7 @@ from touchline.operators import history
 from touchline.operators.staging import PLAYER_COLUMNS
 from touchline.plans.league_jobs import LeagueData
 from touchline.session import shared_folder
-from touchline.sources import ingest, landing, shredding, sinks
+from touchline.sources import ingest, landing, shredding, sinks, snapshots
 from touchline.sources.tables import RawTables
 
 
@@ -99,19 +99,26 @@ def upsert_current_players(spark: SparkSession, root: str, target: str | None =
 
 
 def team_of_week_history(spark: SparkSession, root: str, previous: DataFrame | None = None,
-                         as_of=None) -> DataFrame:
+                         as_of=None, target: str | None = None) -> DataFrame:
     """Advance the type-2 history of the team of the week to ``as_of``.
 
     Without a previous history every current row opens.  ``as_of`` defaults
     to the newest load's fetch time, so a rerun over the same loads is a
-    no-op.  The new history is written to a new folder and read back.
+    no-op.  The new history is written to a new folder and read back.  Where
+    ``target`` is given, the history stored there is advanced instead, and only
+    rows that open or close are written.
     """
+    if target is not None and previous is not None:
+        raise ValueError("give either the previous history or the folder it is stored in")
     d = LeagueData(spark, root)
     current = d.team_of_week
     if previous is None:
         previous = spark.createDataFrame([], _history_schema(current))
     if as_of is None:
         as_of = d.raw.feed_loads.agg(F.max("loaded_at").alias("t")).first()["t"]
+    if target is not None:
+        rows = current.select(*[c for c in history.TEAM_HISTORY_COLUMNS if c in current.columns])
+        return snapshots.store_snapshot(spark, rows, target, history.TEAM_HISTORY_KEY, history.TEAM_HISTORY_COMPARED, as_of)
     nxt = history.team_of_week_history(previous, current, as_of)
     out = shared_folder(spark, "team_of_week_history")
     nxt.write.mode("overwrite").parquet(out)

@@ -9,7 +9,6 @@ the folder being read is never overwritten.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Sequence
 
@@ -131,7 +130,7 @@ _VERSION = "table_version"
 WHOLE_EVERY = 50
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the completely written versions under ``root``, in order."""
     if not _exists(spark, root):
         return []
@@ -146,28 +145,28 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
-def _version_path(root: str, number: int) -> str:
+def version_path(root: str, number: int) -> str:
     return f"{root}/{_VERSION}={number}"
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The folder of the newest version under ``root``, or None."""
-    versions = _versions(spark, root)
-    return _version_path(root, versions[-1]) if versions else None
+    versions = complete_versions(spark, root)
+    return version_path(root, versions[-1]) if versions else None
 
 
 def next_version(spark: SparkSession, root: str) -> str:
-    return _version_path(root, max(_versions(spark, root), default=0) + 1)
+    return version_path(root, max(complete_versions(spark, root), default=0) + 1)
 
 
 def read_merged(spark: SparkSession, root: str, schema: T.StructType, part_by: Sequence[str]) -> DataFrame:
     """The merged table at ``root`` (see ``merge_into``); empty if nothing is there yet."""
-    versions = _versions(spark, root)
+    versions = complete_versions(spark, root)
     if not versions:
         return spark.createDataFrame([], schema)
     last_whole = versions[-1] // WHOLE_EVERY * WHOLE_EVERY
     rows = (spark.read.schema(T.StructType([*schema.fields, T.StructField(_VERSION, T.LongType())]))
-            .option("basePath", root).parquet(*[_version_path(root, n) for n in versions if n >= last_whole]))
+            .option("basePath", root).parquet(*[version_path(root, n) for n in versions if n >= last_whole]))
     newest = rows.groupBy(*part_by).agg(F.max(_VERSION).alias(_VERSION))
     return rows.join(newest, [*part_by, _VERSION], "left_semi").select(*schema.names)
 
@@ -183,12 +182,12 @@ def merge_into(spark: SparkSession, batch: DataFrame, root: str, keys: Sequence[
     version, so a failed run leaves the table as it was and the next attempt
     replaces its unfinished folder.
     """
-    number = max(_versions(spark, root), default=0) + 1
+    number = max(complete_versions(spark, root), default=0) + 1
     stored = read_merged(spark, root, batch.schema, part_by)
     if number % WHOLE_EVERY:
         stored = stored.join(batch.select(*part_by).distinct(), [*part_by], "left_semi").select(*batch.columns)
     merged = upsert_latest(stored, batch, keys, order)
-    merged.hint("rebalance", *part_by).write.mode("overwrite").partitionBy(*part_by).parquet(_version_path(root, number))
+    merged.hint("rebalance", *part_by).write.mode("overwrite").partitionBy(*part_by).parquet(version_path(root, number))
     return read_merged(spark, root, batch.schema, part_by)
 
 
@@ -199,7 +198,7 @@ def merge_new_loads(spark: SparkSession, source: DataFrame, root: str, keys: Seq
     Each version notes the loads merged so far, a row per load, beside its
     rows.  A load counts as merged as a whole; copies of it change nothing.
     """
-    versions = _versions(spark, root)
+    versions = complete_versions(spark, root)
     new = loads = source.select(*part_by, load).distinct()
     if versions:
         seen = spark.read.schema(loads.schema).parquet(f"{root}/_loads/{versions[-1]}")
@@ -212,14 +211,3 @@ def merge_new_loads(spark: SparkSession, source: DataFrame, root: str, keys: Seq
     # The bounds reach the scan; older and newer loads' files are skipped.
     batch = source.where(F.col(load).between(first, last)).join(new, [*part_by, load], "left_semi")
     return merge_into(spark, batch.select(*source.columns), root, keys, order, part_by)
-
-
-def local_path(path: str) -> str:
-    """``path`` without a ``file:`` scheme."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_folder(path: str) -> str:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)
-    return path

@@ -15,8 +15,6 @@ the columns and pushes filters down into each scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,24 +30,16 @@ RAW_TABLES = (
 )
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of raw table ``name`` under ``root``.
-
-    ``<root>/<name>.parquet`` is preferred; a folder ``<root>/<name>`` (for
-    example partitioned by league and load) is accepted too.
-    """
-    candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    plain = f"{root.rstrip('/')}/{name}"
-    return plain if os.path.exists(plain) else candidate
-
-
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one raw table by its logical name."""
+    """Scan one raw table by its logical name, from ``<root>/<name>.parquet`` or else ``<root>/<name>``."""
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
-    return spark.read.parquet(table_path(root, name))
+    try:
+        return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
 def read_ingested(spark: SparkSession, target: str, name: str) -> DataFrame | None:
