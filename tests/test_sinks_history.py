@@ -136,3 +136,16 @@ def test_csv_keeps_white_space_and_tells_empty_from_null(spark):
     target = tempfile.mkdtemp(prefix="csv-test-") + "/texts"
     sinks.export_csv(df, target)
     assert sorted(map(tuple, sinks.read_csv(spark, target, df.schema).collect())) == rows
+
+
+def test_only_loads_that_are_newest_for_some_key_are_merged(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="merge-test-") + "/players"
+    # Player 7 left after load 2; every other player is in all loads.
+    rows = [(1, i, f"load {load}", load, 0) for load in (1, 2, 3, 4) for i in (1, 2)] + [(1, 7, "left", 2, 0)]
+    merged = []
+    merge = sinks.merge_into
+    monkeypatch.setattr(sinks, "merge_into", lambda spark, batch, *rest: merged.append(
+        {r["_load_id"] for r in batch.collect()}) or merge(spark, batch, *rest))
+    out = sinks.merge_new_loads(spark, spark.createDataFrame(rows, MERGED), root, *_merge_rules())
+    assert merged == [{2, 4}]
+    assert sorted((r["id"], r["v"]) for r in out.collect()) == [(1, "load 4"), (2, "load 4"), (7, "left")]

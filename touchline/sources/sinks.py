@@ -167,7 +167,8 @@ def read_merged(spark: SparkSession, root: str, schema: T.StructType, part_by: S
     last_whole = versions[-1] // WHOLE_EVERY * WHOLE_EVERY
     rows = (spark.read.schema(T.StructType([*schema.fields, T.StructField(_VERSION, T.LongType())]))
             .option("basePath", root).parquet(*[version_path(root, n) for n in versions if n >= last_whole]))
-    newest = rows.groupBy(*part_by).agg(F.max(_VERSION).alias(_VERSION))
+    # One row per part, each a folder of its own; broadcast, so that the rows stay where they are.
+    newest = F.broadcast(rows.groupBy(*part_by).agg(F.max(_VERSION).alias(_VERSION)))
     return rows.join(newest, [*part_by, _VERSION], "left_semi").select(*schema.names)
 
 
@@ -197,6 +198,9 @@ def merge_new_loads(spark: SparkSession, source: DataFrame, root: str, keys: Seq
 
     Each version notes the loads merged so far, a row per load, beside its
     rows.  A load counts as merged as a whole; copies of it change nothing.
+    ``order`` puts newer loads first, so only loads that are the newest for
+    some key can change the table.  They are found from the keys alone, and
+    whole rows are read, moved and sorted for these loads only.
     """
     versions = complete_versions(spark, root)
     new = loads = source.select(*part_by, load).distinct()
@@ -207,7 +211,16 @@ def merge_new_loads(spark: SparkSession, source: DataFrame, root: str, keys: Seq
     first, last = new.agg(F.min(load), F.max(load)).first()
     if first is None:
         return read_merged(spark, root, source.schema, part_by)
-    loads.write.mode("overwrite").parquet(f"{root}/_loads/{max(versions, default=0) + 1}")
+    number = max(versions, default=0) + 1
+    loads.write.mode("overwrite").parquet(f"{root}/_loads/{number}")
     # The bounds reach the scan; older and newer loads' files are skipped.
-    batch = source.where(F.col(load).between(first, last)).join(new, [*part_by, load], "left_semi")
+    batch = source.where(F.col(load).between(first, last))
+    unseen = batch.select(*keys, load)
+    if versions:
+        unseen = unseen.join(new, [*part_by, load], "left_semi")
+    newest = unseen.groupBy(*keys).agg(F.max(load).alias(load)).select(*part_by, load).distinct()
+    # Written first, so that the join knows how small it is.
+    newest.write.mode("overwrite").parquet(f"{root}/_newest/{number}")
+    newest = spark.read.schema(newest.schema).parquet(f"{root}/_newest/{number}")
+    batch = batch.join(newest, [*part_by, load], "left_semi")
     return merge_into(spark, batch.select(*source.columns), root, keys, order, part_by)
