@@ -118,3 +118,12 @@ def test_only_editions_with_new_loads_are_rebuilt(spark, data_dir):
     rows = refresh.read_built(spark, target, "history", "team_of_week")
     assert {tuple(r) for r in rows.select("league_id", "edition").distinct().collect()} >= {
         tuple(r) for r in refresh.read_built(spark, target, "marts", "team_of_week").select("league_id", "edition").distinct().collect()}
+
+
+def test_quality_checks_stage_only_the_player_columns_they_read(spark, sf_small):
+    whole = quality_jobs.LeagueData(spark, sf_small)
+    narrow = quality_jobs.LeagueData(spark, sf_small, player_columns=quality_jobs.CHECKED_PLAYER_COLUMNS)
+    assert len(narrow.current.columns) == len(narrow.staged_players.columns) == 13 < len(whole.current.columns)
+    for mart in ("injuries", "team_of_week"):
+        assert getattr(narrow, mart).exceptAll(getattr(whole, mart)).isEmpty()
+        assert getattr(whole, mart).exceptAll(getattr(narrow, mart)).isEmpty()

@@ -298,14 +298,14 @@ def _row_fingerprint(df: DataFrame) -> list[Column]:
 def replayed_batches(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Load batches appended more than once to a raw table.
 
-    Rows are compared through their load, scope, copy key (the columns the
-    table promises make equal rows) and a 96-bit hash of all columns, so the
-    shuffle carries a few narrow columns instead of whole rows.
+    Rows are compared through their load, scope, a hash of the copy key (the
+    columns the table promises make equal rows) and a 96-bit hash of all
+    columns, so the shuffle carries a few numbers instead of whole rows.
     """
     out = None
     for table, (df, copy_key) in tables.items():
-        keyed = df.select("_load_id", *SCOPE, *copy_key, *_row_fingerprint(df))
-        copies = keyed.groupBy("_load_id", *SCOPE, *copy_key, "_h1", "_h2").agg(
+        keyed = df.select("_load_id", *SCOPE, F.xxhash64(*copy_key).alias("_key"), *_row_fingerprint(df))
+        copies = keyed.groupBy("_load_id", *SCOPE, "_key", "_h1", "_h2").agg(
             F.count(F.lit(1)).alias("_c"))
         batches = copies.groupBy("_load_id", *SCOPE).agg(
             F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

@@ -13,6 +13,7 @@ gameweek.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,16 @@ class LeagueData:
     same staging tables de-duplicates every raw table only once (the plans
     of separate marts prune different columns, so Spark could not share the
     work otherwise), and the written tables cut the lineage.
+    ``player_columns`` names what the job needs of the player tables, the
+    longest and widest; other columns are then never moved or written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None, materialize: bool = False):
+    def __init__(self, spark: SparkSession, root: str, as_of=None, materialize: bool = False,
+                 player_columns: Sequence[str] = ("*",)):
         self.spark = spark
         self.raw = RawTables(spark, root)
         self.as_of = as_of
+        self.player_columns = player_columns
         self._folder = shared_folder(spark, "staged") if materialize else None
 
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
@@ -73,11 +78,11 @@ class LeagueData:
 
     @cached_property
     def staged_players(self) -> DataFrame:
-        return self._staged("staged_players", staging.stage_players(self.raw.player_loads, self.as_of))
+        return self._staged("staged_players", staging.stage_players(self.raw.player_loads, self.as_of).select(*self.player_columns))
 
     @cached_property
     def current(self) -> DataFrame:
-        return self._staged("current", players.current_players(self.raw.player_loads))
+        return self._staged("current", players.current_players(self.raw.player_loads).select(*self.player_columns))
 
     @cached_property
     def results(self) -> DataFrame:

@@ -5,11 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import SCOPE
 from touchline.operators import league, players, quality, staging
 from touchline.plans import checked_build
 from touchline.plans.league_jobs import LeagueData
 from touchline.sources.tables import RawTables
 
+# What the assertions, and the marts they cover, read of the player tables.
+CHECKED_PLAYER_COLUMNS = (*SCOPE, "id", "web_name", "second_name", "element_type", "team", "news", "news_added",
+                          "event_points", "now_cost", "transfers_in_event", "transfers_out_event")
+
 
 def _staging_plan(d: LeagueData):
     raw = d.raw
@@ -46,7 +51,7 @@ def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 35 mart assertions with their failure counts."""
-    plan, unique = _mart_plan(LeagueData(spark, root, materialize=True))
+    plan, unique = _mart_plan(LeagueData(spark, root, materialize=True, player_columns=CHECKED_PLAYER_COLUMNS))
     return quality.mart_quality_report(spark, plan, unique)
 
 
@@ -95,7 +100,7 @@ def load_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """One health row per league edition combining every quality signal."""
-    d = LeagueData(spark, root, materialize=True)
+    d = LeagueData(spark, root, materialize=True, player_columns=CHECKED_PLAYER_COLUMNS)
     raw = d.raw
     plan, unique = _mart_plan(d)
     return quality.data_quality_dashboard(
