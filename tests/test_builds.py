@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 from collections import Counter
 
 import pytest
 
 from tests.test_reports import python_title
-from touchline.plans import checked_build, dashboard, league_jobs, quality_jobs
+from touchline.plans import checked_build, dashboard, league_jobs, quality_jobs, refresh
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -67,3 +68,12 @@ def test_dashboard_choices_count_the_rows_shown(spark, folder):
                 titles = {python_title(r[c]) for c in columns if r[c] is not None}
                 want.update((r["league_id"], r["edition"], name, r["season"], club) for club in titles | {"All"})
     assert found == want
+
+
+def test_independent_tables_are_written_at_the_same_time():
+    both = threading.Barrier(2, timeout=20)
+
+    def put(layer, name, rows):
+        both.wait()
+        return f"{layer}/{name}: {rows}"
+    assert refresh._put_all(put, "marts", {"b": 1, "a": 2}) == {"b": "marts/b: 1", "a": "marts/a: 2"}

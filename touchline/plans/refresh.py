@@ -20,6 +20,7 @@ No table mixes editions, so the others' rows stay as they are.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,16 @@ def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Tables written at once: while some wait for a few last tasks, others use the free cores.
+WRITES_AT_ONCE = 4
+
+
+def _put_all(put: Callable[[str, str, DataFrame], DataFrame], layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``put`` tables that don't depend on each other, several at a time."""
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        return dict(zip(tables, pool.map(lambda name: put(layer, name, tables[name]), tables)))
+
+
 def _build(raw: RawTables, as_of, put: Callable[[str, str, DataFrame], DataFrame]) -> tuple[dict, dict, DataFrame]:
     """Compute staging tables, then marts; ``put(layer, name, rows)`` writes each and returns it as written."""
     s = {
@@ -64,7 +75,7 @@ def _build(raw: RawTables, as_of, put: Callable[[str, str, DataFrame], DataFrame
         "stage_tiebreak_stats": staging.stage_tiebreak_stats(raw.feed_loads),
         "stage_matches": staging.stage_matches(raw.fixture_loads, as_of),
     }
-    st = {name: put("staging", name, df) for name, df in s.items()}
+    st = _put_all(put, "staging", s)
     gameweeks = put("staging", "stage_gameweeks", staging.flatten_gameweeks(st["gameweek_rows"]))
 
     # The marts read the written staging tables.
@@ -90,7 +101,7 @@ def _build(raw: RawTables, as_of, put: Callable[[str, str, DataFrame], DataFrame
                                            of_scope, "out"),
         "player_sheet": players.player_sheet(st["stage_players"], teams),
     }
-    m = {name: put("marts", name, df) for name, df in marts.items()}
+    m = _put_all(put, "marts", marts)
     return st, m, gameweeks
 
 
