@@ -11,6 +11,7 @@ import pytest
 
 from tests.test_reports import python_title
 from touchline.plans import checked_build, dashboard, league_jobs, quality_jobs, refresh
+from touchline.sources.tables import RawTables
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -77,3 +78,15 @@ def test_independent_tables_are_written_at_the_same_time():
         both.wait()
         return f"{layer}/{name}: {rows}"
     assert refresh._put_all(put, "marts", {"b": 1, "a": 2}) == {"b": "marts/b: 1", "a": "marts/a: 2"}
+
+
+def test_marts_take_players_from_the_staged_table(spark, data_dir):
+    # Raw player rows are the widest and most; each table that reads them sorts them all again.
+    readers = []
+
+    def put(layer, name, rows):
+        if any("player_loads" in file for file in rows.inputFiles()):
+            readers.append(name)
+        return spark.createDataFrame([], rows.schema)
+    refresh._build(RawTables(spark, os.path.join(data_dir, "sf0.001")), None, put)
+    assert readers == ["stage_players"]

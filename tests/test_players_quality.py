@@ -9,7 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import players, quality
+from tests.builders import raw
+from tests.conftest import rows_of
+from touchline.operators import players, quality, staging
 from touchline.plans import league_jobs, quality_jobs
 
 
@@ -87,3 +89,19 @@ def test_a_large_season_of_injury_news_is_numbered_without_gaps(spark):
                                               F.countDistinct("rank").alias("ranks")).collect()
     assert sum(r.n for r in per_league) == 150_000
     assert all(r.low == 1 and r.high == r.n == r.ranks for r in per_league)
+
+
+def test_current_players_are_found_among_the_staged_ones(spark):
+    def row(load, player, name, points, copy=""):
+        return {"_row_id": f"{load}-{player}-{name}{copy}", "_load_id": load, "_list_idx": 0, "id": player, "web_name": name,
+                "total_points": points, "minutes": points, "league_id": 1, "edition": 2025, "news": f"news of load {load}"}
+    # Player 1 is in every load, 2 leaves after the first, 3 is renamed, 4 has no name; load 3 came twice, and one has no id.
+    rows = [row(1, 1, "Ann", 0), row(1, 2, "Bo", 5), row(1, 3, "Cy", 1), row(1, 4, None, None), row(2, 1, "Ann", 0),
+            row(2, 4, None, None), *2 * [row(3, 1, "Ann", 0), row(3, 3, "Cyd", 1)], row(None, 5, "Di", 2), row(1, 1, "Ann", 9, "b"),
+            {**row(2, 6, "Ed", 3), "league_id": None}]
+    loads = raw(spark, "player_loads", rows).repartition(3)
+    staged = staging.stage_players(loads)
+    want = rows_of(players.current_players(loads))
+    assert len(want) == 7
+    assert rows_of(players.current_of_staged(staged)) == want
+    assert rows_of(players.player_names(players.current_of_staged(staged))) == rows_of(players.player_names(loads))

@@ -18,6 +18,7 @@ from touchline.functions.windows import (
     max_before_spread,
     number_rows,
     number_rows_spread,
+    of_newest_loads,
     top_n,
 )
 
@@ -30,6 +31,7 @@ __all__ = [
     "number_rows",
     "number_rows_spread",
     "numeric_text",
+    "of_newest_loads",
     "outcome",
     "outcome_points",
     "score_line",

@@ -9,6 +9,8 @@ the rows) does not ship all of its rows to one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,23 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def of_newest_loads(df: DataFrame, keys: Sequence[str], part_by: Sequence[str], load: str = "_load_id") -> DataFrame:
+    """The rows of all loads that are the newest for at least one of ``keys``.
+
+    Every key's newest row is among them.  The loads, told apart by
+    ``part_by`` (some of ``keys``) and ``load``, are found from these narrow
+    columns alone, so whole rows of the other loads are never sorted or moved.
+    """
+    spark = df.sparkSession
+    newest = df.groupBy(*keys).agg(F.max(load).alias(load)).select(*part_by, load).distinct()
+    # Written first, so that the join knows how small it is.
+    path = shared_folder(spark, "newest-loads")
+    newest.write.parquet(path)
+    newest = spark.read.schema(newest.schema).parquet(path)
+    same = reduce(and_, [F.col(f"r.{c}").eqNullSafe(F.col(f"n.{c}")) for c in newest.columns])
+    return df.alias("r").join(newest.alias("n"), same, "left_semi")
+
+
 def keep_top_ties(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """All rows tied for first place within ``keys`` by ``order``."""
     w = Window.partitionBy(*keys).orderBy(*_cols(order))

@@ -17,6 +17,7 @@ from touchline.functions import (
     keep_top_ties,
     number_rows_spread,
     numeric_text,
+    of_newest_loads,
     outcome,
     season_label,
     surrogate_key,
@@ -62,8 +63,16 @@ def current_players(player_loads: DataFrame) -> DataFrame:
     return chosen.select(*SCOPE, *PLAYER_COLUMNS)
 
 
+def current_of_staged(staged_players: DataFrame) -> DataFrame:
+    """``current_players`` from the written staged players, which are fewer than the raw rows.
+
+    A player's newest row is also the newest of its state, so it is among them.
+    """
+    return current_players(of_newest_loads(staged_players, [*SCOPE, "id", "web_name"], SCOPE))
+
+
 def player_names(player_loads: DataFrame) -> DataFrame:
-    """Each player id's newest web name, for resolving ids to names."""
+    """Each player id's newest web name, for resolving ids to names; current players give the same names."""
     chosen = keep_first(
         player_loads.select(*SCOPE, "id", "web_name", "_load_id", "_list_idx", "_row_id"),
         [*SCOPE, "id"],

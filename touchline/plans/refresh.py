@@ -65,8 +65,6 @@ def _build(raw: RawTables, as_of, put: Callable[[str, str, DataFrame], DataFrame
         "latest_clubs": staging.latest_clubs(raw.club_loads),
         "stage_positions": staging.stage_positions(raw.position_loads, as_of),
         "stage_players": staging.stage_players(raw.player_loads, as_of),
-        "current_players": players.current_players(raw.player_loads),
-        "player_names": players.player_names(raw.player_loads),
         "stage_stat_labels": staging.stage_stat_labels(raw.feed_loads, as_of),
         "gameweek_rows": staging.latest_gameweek_rows(raw.gameweek_loads),
         "stage_chip_plays": staging.stage_chip_plays(raw.gameweek_loads, as_of),
@@ -76,6 +74,8 @@ def _build(raw: RawTables, as_of, put: Callable[[str, str, DataFrame], DataFrame
         "stage_matches": staging.stage_matches(raw.fixture_loads, as_of),
     }
     st = _put_all(put, "staging", s)
+    st["current_players"] = put("staging", "current_players", players.current_of_staged(st["stage_players"]))
+    st["player_names"] = put("staging", "player_names", players.player_names(st["current_players"]))
     gameweeks = put("staging", "stage_gameweeks", staging.flatten_gameweeks(st["gameweek_rows"]))
 
     # The marts read the written staging tables.
