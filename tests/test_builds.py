@@ -90,3 +90,16 @@ def test_marts_take_players_from_the_staged_table(spark, data_dir):
         return spark.createDataFrame([], rows.schema)
     refresh._build(RawTables(spark, os.path.join(data_dir, "sf0.001")), None, put)
     assert readers == ["stage_players"]
+
+
+def test_checked_marts_take_players_from_the_staged_table(spark, data_dir):
+    d = league_jobs.LeagueData(spark, os.path.join(data_dir, "sf0.001"), materialize=True)
+    built = {}
+    readers = []
+    for name, compute in checked_build._builders(d, built).items():
+        rows = compute()
+        if any("player_loads" in file for file in rows.inputFiles()):
+            readers.append(name)
+        built[name] = spark.createDataFrame([], rows.schema)
+    assert readers == ["stage_players"]
+    assert "current" not in vars(d)

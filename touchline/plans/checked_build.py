@@ -12,7 +12,7 @@ that break assertions apart.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +62,18 @@ def _builders(d: LeagueData, built: dict[str, DataFrame]) -> dict[str, Callable[
     """How to compute each table, from the raw loads or from tables already ``built``."""
     raw = d.raw
 
+    @cache
+    def current() -> DataFrame:
+        """Each player's newest row, written once for all marts that read it."""
+        path = shared_folder(d.spark, "current-players")
+        sinks.write_table(players.current_of_staged(built["stage_players"]), path)
+        return d.spark.read.parquet(path)
+
     def of_matches(mart):
         return lambda: mart(built["stage_matches"], d.clubs)
 
     def squad(mart, *extra):
-        return lambda: mart(d.current, built["stage_positions"], d.clubs,
+        return lambda: mart(current(), built["stage_positions"], d.clubs,
                             league.latest_gameweek(built["stage_matches"]), *extra)
 
     def of_results(mart):
@@ -86,14 +93,14 @@ def _builders(d: LeagueData, built: dict[str, DataFrame]) -> dict[str, Callable[
         **{name: of_matches(getattr(league, name)) for name in (*GOAL_TABLES, "goal_difference")},
         "standings": of_results(league.standings),
         "gameweek_summary": lambda: gw_marts.gameweek_summary(
-            built["stage_gameweeks"], players.player_names(raw.player_loads)),
+            built["stage_gameweeks"], players.player_names(current())),
         "chip_usage": lambda: gw_marts.chip_usage(d.gameweek_rows, built["stage_gameweeks"]),
         "injury_news": lambda: players.injury_news(built["stage_players"], built["stage_positions"], d.clubs),
         "team_of_week": squad(players.team_of_week),
         "transfers_in": squad(players.transfers, "in"),
         "transfers_out": squad(players.transfers, "out"),
         "player_fixtures": lambda: players.player_fixtures(
-            d.current, built["stage_matches"], d.clubs, built["stage_gameweeks"]),
+            current(), built["stage_matches"], d.clubs, built["stage_gameweeks"]),
     }
 
 
