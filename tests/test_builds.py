@@ -103,3 +103,16 @@ def test_checked_marts_take_players_from_the_staged_table(spark, data_dir):
         built[name] = spark.createDataFrame([], rows.schema)
     assert readers == ["stage_players"]
     assert "current" not in vars(d)
+
+
+def test_dashboards_sort_raw_player_rows_once(spark, data_dir, monkeypatch):
+    readers = []
+    stage = league_jobs.LeagueData._staged
+
+    def noted(self, name, rows):
+        if any("player_loads" in file for file in rows.inputFiles()):
+            readers.append(name)
+        return stage(self, name, rows)
+    monkeypatch.setattr(league_jobs.LeagueData, "_staged", noted)
+    dashboard.dashboard_tables(spark, os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="dashboard-"))
+    assert readers == ["staged_players"]

Take the team of the week for dashboards from the staged players

Symptom: dashboard_tables spills to disk while it de-duplicates player rows.
Evidence: Event log over 5.7 million player rows (6 cores, 4.8 GB heap): 1020 MB spilled, half of it by the staged players and half by the current players, which both sort all raw player rows in whole width before the shuffle.
Fix: The team of the week finds current players among the staged ones that are already written, and reads only the columns that it shows or ranks by.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 896 s, shuffle 3.11 -> 2.96 GB, spill 1.17 -> 0.58 GB, read 2.12 -> 1.53 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 4300 -> 3175 s, shuffle 18.44 -> 17.79 GB, spill 16.17 -> 7.93 GB, read 12.87 -> 9.66 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1240 -> 999 s, shuffle 3.86 -> 3.61 GB, spill 1.24 -> 0.61 GB, read 2.21 -> 1.66 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import SCOPE
-from touchline.operators import serving
+from touchline.operators import players, serving
 from touchline.plans.league_jobs import LeagueData
 from touchline.session import shared_folder
 from touchline.sources import sinks
@@ -30,7 +30,9 @@ def dashboard_tables(spark: SparkSession, root: str, target: str | None = None)
     """
     d = LeagueData(spark, root, materialize=True)
     target = target or shared_folder(spark, "dashboard")
-    tables = {"player_sheet": d.sheet, "injury_news": d.injuries, "team_of_week": d.team_of_week,
+    current = players.current_of_staged(d.staged_players)
+    tables = {"player_sheet": d.sheet, "injury_news": d.injuries,
+              "team_of_week": players.team_of_week(current, d.positions, d.clubs, d.gameweek_of_scope),
               "match_results": d.results}
     choices = []
     for name, df in tables.items():
